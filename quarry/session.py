@@ -16,7 +16,8 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app: str = "quarry",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume."""
     builder = (
         SparkSession.builder.master(master).appName(app)
@@ -27,6 +28,7 @@ def build_session(master: str = "local[*]", app: str = "quarry",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
     )
     for k, v in (extra or {}).items():
         builder = builder.config(k, v)
