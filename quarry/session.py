@@ -59,3 +59,13 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique location under the shared folder for one run's output."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_by_value(module) -> None:
+    """Serialise ``module``'s functions with the Python UDFs that use them.
+
+    Executors then need no installed copy of this package to run them.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
