@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 SCRIPT_STYLE = r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>"
@@ -23,7 +24,7 @@ LINK = r"(?:https?|ftp|ssh)://\S*"
 WHITESPACE = r"(?U)\s+"
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _unescape(s: pd.Series) -> pd.Series:
     return s.map(lambda v: html.unescape(v) if isinstance(v, str) else v)
 
