@@ -753,3 +753,70 @@ def nearest_listings(spark: SparkSession, folder: str, probes: DataFrame | None
     rows = pca_frame(spark, folder)
     probes = probes if probes is not None else neighbourhood_probes(rows, PCA_COLUMNS)
     return nearest_rows(rows, probes, "listing_id", PCA_COLUMNS, k)
+
+
+# ---------------------------------------------------------------- whole reports
+
+def listings_statistics_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The statistics work as one long report: (section, item, value).
+
+    Profiles the table, cleans it, summarises neighbourhoods, tests price
+    across room types and fits the floor-area regression; each part is one of
+    the jobs above, and only their small results are combined.
+    """
+    df = listings(spark, folder)
+    rows: list[tuple[str, str, float | None]] = []
+    clean = clean_table(df).cache()
+    rows.append(("size", "rows", float(df.count())))
+    rows.append(("size", "columns", float(len(df.columns))))
+    rows.append(("size", "clean_rows", float(clean.count())))
+    for r in P.null_profile(df).where(F.col("rank") <= 5).collect():
+        rows.append(("missing_share", r["column_name"], r["missing_share"]))
+    z = square_feet_zero_share(spark, folder).first()
+    rows.append(("floor_area", "zero_pct", z["zero_pct"]))
+    for r in top_neighbourhoods_by_price(spark, folder).collect():
+        rows.append(("top_mean_price", r["neighbourhood"], r["mean_price"]))
+    an = price_anova_by_room(spark, folder).where(F.col("source") == "room_type").first()
+    rows += [("anova_price_by_room", "f_value", an["f_value"]), ("anova_price_by_room", "p_value", an["p_value"])]
+    kw = price_kruskal_wallis_by_room(spark, folder).first()
+    rows += [("kruskal_price_by_room", "statistic", kw["statistic"]),
+             ("kruskal_price_by_room", "p_value", kw["p_value"])]
+    bt = three_bedroom_binomial_test(spark, folder).first()
+    rows += [("three_bedrooms", "estimate", bt["estimate"]), ("three_bedrooms", "p_value", bt["p_value"])]
+    for r in square_meters_regression_summary(spark, folder).collect():
+        rows.append(("area_regression", r["term"], r["estimate"]))
+    rows.append(("area_regression", "r_squared", r["r_squared"]))
+    clean.unpersist()
+    return spark.createDataFrame([(a, b, None if c is None else float(c)) for a, b, c in rows],
+                                 "section string, item string, value double")
+
+
+def listings_mining_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The mining work per listing: neighbourhood cluster, imputed floor area, two principal scores.
+
+    Clusters neighbourhoods by their Tukey profiles, attaches the label to each
+    listing, imputes floor area with the regression, and projects complete rows
+    on the first two components of the standardised features.
+    """
+    names, _, labels = neighbourhood_cluster_labels(spark, folder)
+    clusters = spark.createDataFrame(list(zip(names, labels)), "neighbourhood string, cluster int")
+    base = label_listings(listings(spark, folder).select("listing_id", "neighbourhood_cleansed"), clusters)
+    imputed = impute_square_meters(spark, folder).dropDuplicates(["listing_id"])
+    frame = pca_frame(spark, folder)
+    m = L.comoments(frame, PCA_COLUMNS)[None]
+    sd = np.sqrt(np.diag(m.comoment) / (m.n - 1))
+    corr = (m.comoment / (m.n - 1)) / np.outer(sd, sd)
+    vals, vecs = np.linalg.eigh(corr)
+    order = np.argsort(vals)[::-1]
+    vecs = vecs[:, order]
+    scores = []
+    for c in range(2):
+        v = vecs[:, c] if vecs[np.argmax(np.abs(vecs[:, c])), c] >= 0 else -vecs[:, c]
+        e = F.lit(0.0)
+        for j, col in enumerate(PCA_COLUMNS):
+            e = e + F.lit(float(v[j])) * (F.col(col) - F.lit(float(m.mean[j]))) / F.lit(float(sd[j]))
+        scores.append(e.alias(f"pc{c + 1}"))
+    pcs = frame.dropDuplicates(["listing_id"]).select("listing_id", *scores)
+    return (base.dropDuplicates(["listing_id"]).join(imputed, "listing_id", "left").join(pcs, "listing_id", "left")
+            .select("listing_id", F.col("neighbourhood_cleansed").alias("neighbourhood"), "cluster",
+                    "square_meters", "imputed", "pc1", "pc2"))

@@ -373,3 +373,50 @@ def _fences(prices: DataFrame, k: float = 1.5) -> tuple[float, float]:
     r = midpoint_fences(prices, "price", k).first()
     return r["lower"], r["upper"]
 
+
+
+# ---------------------------------------------------------------- photos with features
+
+def fused_price_regression(spark: SparkSession, folder: str, reg: float = 1.0) -> DataFrame:
+    """Ridge regression of price on listing features followed by the scaled photo pixels."""
+    from pyspark.ml.regression import LinearRegression
+
+    from . import photos as PH
+
+    fm = feature_matrix(spark, folder)
+    px = PH.scale_pixels(PH.well_formed(PH.photos(spark, folder))).select("listing_id", "pixels")
+    data = fm.join(px, "listing_id").select(
+        "listing_id", "split", "label", array_to_vector(F.concat("features", "pixels")).alias("fv")).cache()
+    model = LinearRegression(featuresCol="fv", labelCol="label", regParam=reg, elasticNetParam=0.0,
+                             standardization=True).fit(_training(data))
+    return model.transform(data.where(F.col("split") == "test")).select(
+        "listing_id", F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
+
+
+def photo_price_mlp(spark: SparkSession, folder: str, epochs: int = 100, val_share: float = 0.15) -> DataFrame:
+    """A 32-16-8-1 ReLU price network with early stopping; its loss history per epoch.
+
+    Features are min-max scaled with training extremes (constant columns 0);
+    about 15% of training listings, chosen by listing_id, form the validation
+    set.  The target is standardised for training and the losses are reported
+    in squared price units.
+    """
+    from ..operators import mlp
+
+    fm = _training(feature_matrix(spark, folder))
+    n = len(FEATURES)
+    ext = fm.agg(*[F.min(F.col("features")[i]).alias(f"lo{i}") for i in range(n)],
+                 *[F.max(F.col("features")[i]).alias(f"hi{i}") for i in range(n)],
+                 F.avg("label").alias("mu"), F.stddev_pop("label").alias("sd")).first()
+    scaled = []
+    for i in range(n):
+        lo, hi = ext[f"lo{i}"], ext[f"hi{i}"]
+        x = F.col("features")[i]
+        scaled.append((x - F.lit(lo)) / F.lit(hi - lo) if hi is not None and hi > lo else F.lit(0.0))
+    sd = ext["sd"] or 1.0
+    rows = fm.select(F.array(*scaled).alias("x"), ((F.col("label") - F.lit(ext["mu"])) / F.lit(sd)).alias("y"),
+                     (hash_unit(F.col("listing_id"), SEED + 1) < val_share).alias("val")).cache()
+    _, history = mlp.train(rows, [n, 32, 16, 8, 1], epochs=epochs, lr=0.01, seed=SEED)
+    scale = sd * sd
+    return spark.createDataFrame([(e, t * scale, v * scale) for e, t, v in history],
+                                 "epoch int, train_loss double, val_loss double")
