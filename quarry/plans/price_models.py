@@ -269,11 +269,11 @@ def price_decision_tree(spark: SparkSession, folder: str, depth: int = 4) -> Dat
                                  "right_id int, rows bigint, prediction double")
 
 
-def _ensemble(spark: SparkSession, folder: str, trees: int, depth: int) -> DataFrame:
+def _ensemble(spark: SparkSession, folder: str, trees: int, depth: int, min_leaf: int = 1) -> DataFrame:
     fm = _vectors(feature_matrix(spark, folder)).cache()
     model = RandomForestRegressor(featuresCol="fv", labelCol="label", numTrees=trees, maxDepth=depth,
                                   featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0,
-                                  maxBins=64, seed=SEED).fit(_training(fm))
+                                  minInstancesPerNode=min_leaf, maxBins=64, seed=SEED).fit(_training(fm))
     return model.transform(fm.where(F.col("split") == "test")).select(
         "listing_id", F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
 
@@ -284,14 +284,18 @@ def price_random_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_bagged_trees(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean of 200 bootstrapped depth-8 trees; test predictions."""
-    return _ensemble(spark, folder, 200, 8)
+    """Mean of 200 bootstrapped depth-8 trees with at least 5 rows per leaf; test predictions.
+
+    The leaf floor keeps a single extreme price from owning a leaf of every
+    tree that draws it.
+    """
+    return _ensemble(spark, folder, 200, 8, min_leaf=5)
 
 
 def price_depth_grid_search(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
     """Tree depth 1..14 chosen by 5-fold CV R squared; test R squared of the refitted choice."""
     fm = _vectors(feature_matrix(spark, folder)).cache()
-    tree = DecisionTreeRegressor(featuresCol="fv", labelCol="label", maxBins=64)
+    tree = DecisionTreeRegressor(featuresCol="fv", labelCol="label", maxBins=64, minInstancesPerNode=5)
     depths = list(range(1, 15))
     grid = ParamGridBuilder().addGrid(tree.maxDepth, depths).build()
     ev = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="r2")
@@ -378,7 +382,8 @@ def _fences(prices: DataFrame, k: float = 1.5) -> tuple[float, float]:
 # ---------------------------------------------------------------- photos with features
 
 def fused_price_regression(spark: SparkSession, folder: str, reg: float = 1.0) -> DataFrame:
-    """Ridge regression of price on listing features followed by the scaled photo pixels."""
+    """Ridge regression of price on listing features followed by the scaled photo pixels,
+    fitted on training rows inside the training price fences."""
     from pyspark.ml.regression import LinearRegression
 
     from . import photos as PH
@@ -387,8 +392,12 @@ def fused_price_regression(spark: SparkSession, folder: str, reg: float = 1.0) -
     px = PH.scale_pixels(PH.well_formed(PH.photos(spark, folder))).select("listing_id", "pixels")
     data = fm.join(px, "listing_id").select(
         "listing_id", "split", "label", array_to_vector(F.concat("features", "pixels")).alias("fv")).cache()
+    # trimmed fit: training rows inside the training price fences, so one extreme price cannot
+    # tilt 447 coefficients
+    lo, hi = _fences(_training(data).select(F.col("label").alias("price")))
+    fit_rows = _training(data).where(F.col("label").between(lo, hi))
     model = LinearRegression(featuresCol="fv", labelCol="label", regParam=reg, elasticNetParam=0.0,
-                             standardization=True).fit(_training(data))
+                             standardization=True).fit(fit_rows)
     return model.transform(data.where(F.col("split") == "test")).select(
         "listing_id", F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
 
