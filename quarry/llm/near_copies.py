@@ -66,11 +66,11 @@ def describe_sets(docs: DataFrame) -> DataFrame:
 
 
 def meeting_points(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
-    """(shingle, key) for the first shingles of every set, those in ``common`` last."""
+    """(shingle, key, place) for the first shingles of every set, those in ``common`` last."""
 
     def points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shingles, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            shingles, keys, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
             for key, s in {set_id(s): s for s in shingle_sets(batch.column("text")) if len(s)}.items():
                 if len(common):
                     late = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s
@@ -78,23 +78,25 @@ def meeting_points(docs: DataFrame, common: np.ndarray, percent: int) -> DataFra
                 first = s[:prefix_length(len(s), percent)]
                 shingles.append(first)
                 keys.append(np.full(len(first), key))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingles).view(np.int64)), pa.array(np.concatenate(keys))],
-                                             ["shingle", "key"])
+                places.append(np.arange(len(first), dtype=np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingles).view(np.int64)), pa.array(np.concatenate(keys)),
+                                              pa.array(np.concatenate(places))], ["shingle", "key", "place"])
 
-    return docs.mapInArrow(points, "shingle long, key long")
+    return docs.mapInArrow(points, "shingle long, key long, place int")
 
 
 def may_link(a: str, b: str, percent: int) -> Column:
-    """Whether two sets' sizes and signatures leave room for enough shared shingles.
+    """Whether a pair that meets in a tile can be similar enough, and for the first time there.
 
-    Each bit that only one signature has stands for a shingle that the other set lacks.
+    At their first common shingle, two sets share at most what follows it in
+    both.  Each bit that only one signature has stands for a shingle that the
+    other set lacks.
     """
     lacks = lambda x, y: F.aggregate(F.zip_with(f"{x}_bits", f"{y}_bits", lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))),
                                      F.lit(0), lambda total, n: total + n)
-    shared = F.least(F.col(f"{a}_size") - lacks(a, b), F.col(f"{b}_size") - lacks(b, a))
-    sizes = F.col(f"{a}_size") + F.col(f"{b}_size")
-    return (F.least(f"{a}_size", f"{b}_size") * 100 >= percent * F.greatest(f"{a}_size", f"{b}_size")) & (
-        (100 + percent) * shared >= percent * sizes)
+    enough = lambda shared: (100 + percent) * shared >= percent * (F.col(f"{a}_size") + F.col(f"{b}_size"))
+    return (enough(F.least(F.col(f"{a}_size") - F.col(f"{a}_place"), F.col(f"{b}_size") - F.col(f"{b}_place")))
+            & enough(F.least(F.col(f"{a}_size") - lacks(a, b), F.col(f"{b}_size") - lacks(b, a))))
 
 
 def shingles_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -139,24 +141,25 @@ def exact_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(of("a", "x"), "a").join(of("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
 
 
-def link_all(docs: DataFrame, pairs: DataFrame, links: DataFrame | None, percent: int) -> DataFrame | None:
-    """``links`` and enough links among ``pairs`` to connect all sets that pairs connect.
+def link_all(docs: DataFrame, pairs: DataFrame, roots: DataFrame | None, percent: int) -> DataFrame | None:
+    """``roots`` (node, root), the components so far, after linking all of ``pairs`` that are similar enough.
 
     Each round checks a few pairs of every set and drops those whose sets are
-    connected by then; later rounds check four times as many.
+    connected by then; later rounds check many more.
     """
     if pairs.isEmpty():
-        return links
-    sets, most = shingles_of(docs, pairs), 1
+        return roots
+    sets, most = shingles_of(docs, pairs), 2
     while True:
-        chosen = keep(pairs.withColumn("place", F.row_number().over(Window.partitionBy("a").orderBy("b"))).where(F.col("place") <= most), "chosen")
-        found = keep(exact_links(chosen, sets, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        rest = pairs.join(chosen.select("a", "b"), ["a", "b"], "left_anti")
-        pairs = keep(outside(rest, components(links)), "pairs")
+        chosen = keep(pairs.withColumn("place", F.row_number().over(Window.partitionBy("a").orderBy(F.xxhash64("a", "b")))).where(F.col("place") <= most), "chosen")
+        links = exact_links(chosen, sets, percent)
+        if roots is not None:
+            links = links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
+        roots = components(links)
+        pairs = keep(outside(pairs.join(chosen.select("a", "b"), ["a", "b"], "left_anti"), roots), "pairs")
         if pairs.isEmpty():
-            return links
-        most *= 4
+            return roots
+        most *= 16
 
 
 def outside(pairs: DataFrame, roots: DataFrame) -> DataFrame:
@@ -182,20 +185,21 @@ def near_copies(docs: DataFrame, id_col: str, text_col: str, percent: int = 80)
     nodes = described.where("NOT common").drop("common")
     points = keep(meeting_points(docs, np.sort(np.array([r[0] for r in common], np.int64).view(np.uint64)), percent), "points")
     shared = keep(points.groupBy("shingle").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least < most"), "shared")
-    members = points.join(shared.select("shingle"), "shingle").distinct()
+    members = points.join(shared.select("shingle"), "shingle").dropDuplicates(["shingle", "key"])
     sets = nodes.where("size > 0").groupBy("key").agg(F.first("size").alias("size"), F.first("bits").alias("bits"))
     # A set of one band can be similar to sets of its own band and the next.
     band = F.floor(F.log("size") / F.log(F.lit(100 / percent))).cast("int")
     members = keep(members.join(sets.withColumn("band", band), "key"), "members")
-    side = lambda end, *more: [F.col("key").alias(end), F.col("size").alias(f"{end}_size"), F.col("bits").alias(f"{end}_bits"), *more]
+    side = lambda end, *more: [F.col("key").alias(end), F.col("size").alias(f"{end}_size"), F.col("bits").alias(f"{end}_bits"),
+                               F.col("place").alias(f"{end}_place"), *more]
 
-    first = members.groupBy("shingle", "band").agg(F.min(F.struct("key", "size", "bits")).alias("first")).select("shingle", "band", "first.*")
+    draw = F.xxhash64("shingle", "key").alias("draw")  # another one in each tile, or those unlike the one would all be left over
+    first = members.groupBy("shingle", "band").agg(F.min(F.struct(draw, "key", "size", "bits", "place")).alias("first")).select("shingle", "band", "first.*")
     lower = first.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") + 1)))
     pairs = (members.select("shingle", "band", *side("a")).join(keep(lower, "firsts").select("shingle", "band", *side("b")), ["shingle", "band"])
              .where((F.col("a") != F.col("b")) & may_link("a", "b", percent)))
-    links = link_all(docs, keep(ordered(pairs), "pairs"), None, percent)
-    if links is not None:
-        roots = components(links)
+    roots = link_all(docs, keep(ordered(pairs), "pairs"), None, percent)
+    if roots is not None:
         members = members.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     else:
         members = members.withColumn("root", F.col("key"))
@@ -205,10 +209,10 @@ def near_copies(docs: DataFrame, id_col: str, text_col: str, percent: int = 80)
     lower = (apart.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") + 1)))
              .select("shingle", "band", *side("b", F.col("root").alias("b_root"))))
     pairs = upper.join(lower, ["shingle", "band"]).where((F.col("a_root") != F.col("b_root")) & may_link("a", "b", percent))
-    links = link_all(docs, keep(ordered(pairs), "pairs"), links, percent)
+    roots = link_all(docs, keep(ordered(pairs), "pairs"), roots, percent)
 
-    if links is not None:
-        nodes = nodes.join(components(links).withColumnRenamed("node", "key"), "key", "left")
+    if roots is not None:
+        nodes = nodes.join(roots.withColumnRenamed("node", "key"), "key", "left")
     else:
         nodes = nodes.withColumn("root", F.lit(None).cast("long"))
     nodes = nodes.withColumn("root", F.coalesce("root", "key"))
