@@ -18,7 +18,7 @@ from ..session import scratch_path
 
 WORDS = r"[^\x20\x09-\x0D]+"
 BUCKETS = 1024
-SMALL = 3  # a gap is filled from documents of at most this part of it
+GAP_ROUNDS = 3
 
 
 def keep(df: DataFrame, name: str) -> DataFrame:
@@ -91,19 +91,14 @@ def mix_sources(docs: DataFrame, id_col: str, text_col: str, source_col: str, we
     limits = (sources.withColumn("whole", whole.cast("long"))
               .select("key", "source_size", "target", "whole",
                       F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size")).alias("room")))
-    drawn = keep(take_up_to(rows, limits).withColumn("drawn", F.col("through") <= F.col("room")), "mix-drawn")
-    # The first document that does not fit leaves a gap; small ones from behind it fill it.
-    gaps = (drawn.groupBy("key").agg(F.max("room").alias("room"), F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0)).alias("used"))
-            .select("key", (F.col("room") - F.col("used")).alias("gap")))
-    small = (drawn.where(~F.col("drawn")).select("key", "bucket", "draw", "id", "size").join(gaps, "key")
-             .where(F.col("size") * SMALL <= F.col("gap")).drop("gap"))
-    filling = (take_up_to(small, gaps).where(F.col("through") <= F.col("gap"))
-               .select("key", "bucket", "draw", "id", "size").distinct().withColumn("filled", F.lit(1)))
-    repeats = F.col("whole") + F.when(F.col("drawn"), 1).otherwise(F.coalesce("filled", F.lit(0)))
-    return (
-        drawn.withColumn("id_key", F.coalesce(F.col("id").cast("string"), F.lit("")))
-        .join(filling.select("key", "bucket", "draw", "size", "filled", F.coalesce(F.col("id").cast("string"), F.lit("")).alias("id_key")),
-              ["key", "bucket", "draw", "id_key", "size"], "left")
-        .withColumn("repeats", repeats)
-        .select(F.col("id").alias(id_col), "size", "source_size", "target", "repeats", (F.col("repeats") * F.col("size")).alias("taken"))
-    )
+    drawn = keep(take_up_to(rows, limits).withColumn("drawn", F.col("through") <= F.col("room")).drop("before", "through"), "mix-drawn")
+    # The first document that does not fit leaves a gap; smaller ones from behind it fill it.
+    for _ in range(GAP_ROUNDS):
+        gaps = keep(drawn.groupBy("key").agg((F.max("room") - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))).alias("gap")), "mix-gaps")
+        rest = drawn.join(gaps, "key")
+        small = ~F.col("drawn") & (F.col("size") * 2 <= F.col("gap"))
+        filled = take_up_to(rest.where(small).drop("gap"), gaps).withColumn("drawn", F.col("through") <= F.col("gap"))
+        drawn = keep(rest.where(~small).select(drawn.columns).unionByName(filled.select(drawn.columns)), "mix-drawn")
+    repeats = F.col("whole") + F.col("drawn").cast("int")
+    return drawn.withColumn("repeats", repeats).select(
+        F.col("id").alias(id_col), "size", "source_size", "target", "repeats", (F.col("repeats") * F.col("size")).alias("taken"))

@@ -12,8 +12,10 @@ simply packed again, with the same result.
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,11 @@ SCHEMA = ("id long, start long, length long, doc_tokens long, loss_tokens long,
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
+#: The alphabet of byte-level vocabularies: printable bytes stand for themselves, the others for the letters from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - PRINTABLE))}
+
+
 @dataclass(frozen=True)
 class Limits:
     """What a sequence holds at most; ``min_cut``: a gap below it is padded rather than filled by a cut."""
@@ -53,18 +60,31 @@ class WordEncoder:
         self._clear()
 
     def _clear(self) -> None:
+        self.tails: dict[str, list[int]] = {}
         self.hashes, self.starts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _encode(self, words: list[str]) -> list[list[int]]:
-        """Plain ASCII words go straight to the vocabulary model: each is one unit of it in lower case."""
-        out: list = [[t.id for t in self.tokenizer.model.tokenize(w.lower())] if w.isascii() and w.isalpha() else None
-                     for w in words]
+        """Letters, perhaps with points or commas behind them, go straight to the vocabulary model, byte by byte in its alphabet."""
+        out: list = []
+        for word in words:
+            body = word.rstrip(".,")
+            lower = body.lower() if body.isascii() else unicodedata.normalize("NFC", body).lower()
+            if lower.isalpha() and "\u03a3" not in body:  # a capital sigma's small form depends on its place
+                ids = [t.id for t in self.tokenizer.model.tokenize(lower if body.isascii() else lower.encode().decode("latin-1").translate(BYTE_LETTERS))]
+                out.append(ids + self._tail(word[len(body):]))
+            else:
+                out.append(None)
         rest = [i for i, ids in enumerate(out) if ids is None]
         for i, e in zip(rest, self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)):
             out[i] = e.ids
         return out
 
+    def _tail(self, marks: str) -> list[int]:
+        if marks not in self.tails:
+            self.tails[marks] = self.tokenizer.encode(marks, add_special_tokens=False).ids
+        return self.tails[marks]
+
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         ids = self._encode(words)
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
@@ -109,6 +129,12 @@ class WordEncoder:
             yield flat[a:b]
 
 
+@lru_cache(maxsize=2)
+def encoder_of(path: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs, so that each word is encoded once."""
+    return WordEncoder(path)
+
+
 @dataclass
 class Piece:
     """Tokens ``start`` to ``start + len(ids)`` of an example; those before ``prompt`` bear no loss."""
@@ -201,7 +227,7 @@ def pack_texts(examples: DataFrame, id_col: str, text_col: str, prompt_col: str
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+        encoder = encoder_of(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
         end = np.array([end_id], np.uint32)
 
         def encoded() -> Iterator[tuple[int, np.ndarray, int]]:
