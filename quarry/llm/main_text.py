@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .samples import labelled_sample
+
 TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|svg|math|noscript|iframe|object|textarea|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)", re.S | re.I)
@@ -144,8 +146,8 @@ def fit_pages(pages: Iterable[str]) -> PageModel:
 
 def learn_pages(pages: DataFrame, id_col: str, html_col: str, most_pages: int = 500) -> PageModel:
     """``fit_pages`` of the pages with an ``article`` tag, of at most ``most_pages`` of them, chosen by a hash of the id."""
-    marked = pages.where(F.col(html_col).rlike(r"(?i)<article\b")).select(html_col, F.xxhash64(F.lit(3), F.col(id_col)).alias("draw"))
-    return fit_pages(r[0] for r in marked.orderBy("draw").limit(most_pages).collect())
+    marked = pages.where(F.col(html_col).rlike(r"(?i)<article\b")).select(id_col, F.lit(1).alias("marked"))
+    return fit_pages(r[0] for r in labelled_sample(pages.select(id_col, html_col), marked, id_col, "marked", most_pages).select(html_col).collect())
 
 
 def main_text(model: PageModel, html_col: str) -> Column:

@@ -18,7 +18,8 @@ from ..session import scratch_path
 
 WORDS = r"[^\x20\x09-\x0D]+"
 BUCKETS = 1024
-GAP_ROUNDS = 3
+#: In each round, documents of at most this part of the gap fill it.
+GAP_PARTS = (0.5, 1.0, 1.0)
 
 
 def keep(df: DataFrame, name: str) -> DataFrame:
@@ -93,10 +94,10 @@ def mix_sources(docs: DataFrame, id_col: str, text_col: str, source_col: str, we
                       F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size")).alias("room")))
     drawn = keep(take_up_to(rows, limits).withColumn("drawn", F.col("through") <= F.col("room")).drop("before", "through"), "mix-drawn")
     # The first document that does not fit leaves a gap; smaller ones from behind it fill it.
-    for _ in range(GAP_ROUNDS):
+    for part in GAP_PARTS:
         gaps = keep(drawn.groupBy("key").agg((F.max("room") - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))).alias("gap")), "mix-gaps")
         rest = drawn.join(gaps, "key")
-        small = ~F.col("drawn") & (F.col("size") * 2 <= F.col("gap"))
+        small = ~F.col("drawn") & (F.col("size") <= part * F.col("gap"))
         filled = take_up_to(rest.where(small).drop("gap"), gaps).withColumn("drawn", F.col("through") <= F.col("gap"))
         drawn = keep(rest.where(~small).select(drawn.columns).unionByName(filled.select(drawn.columns)), "mix-drawn")
     repeats = F.col("whole") + F.col("drawn").cast("int")

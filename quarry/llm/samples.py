@@ -12,9 +12,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, label_col:
 
     Only the ids are chosen and sent to the workers, so the documents are read where they lie.
     """
-    first = Window.partitionBy("label").orderBy(F.xxhash64(F.lit(seed), "id"), "id")
-    chosen = (
-        labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where("id IS NOT NULL AND label IS NOT NULL")
-        .withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_label).drop("place")
-    )
+    draw = F.xxhash64(F.lit(seed), "id")
+    chosen = (labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where("id IS NOT NULL AND label IS NOT NULL")
+              .withColumn("part", F.pmod(draw, F.lit(64))))
+    for groups in (("label", "part"), ("label",)):  # a frequent label is thinned out by many tasks first
+        first = Window.partitionBy(*groups).orderBy(draw, "id")
+        chosen = chosen.withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_label)
+    chosen = chosen.drop("place", "part")
     return docs.join(F.broadcast(chosen), docs[id_col] == chosen["id"]).drop("id")
