@@ -27,6 +27,7 @@ from .shingles import mix, shingle_sets
 
 SIGNATURE_WORDS = 8
 FILTER_BITS = 22
+SMALL_SET = 150
 MOST_COMMON = 1 << 17
 
 
@@ -66,11 +67,11 @@ def describe_sets(docs: DataFrame) -> DataFrame:
 
 
 def meeting_points(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
-    """(shingle, key, place) for the first shingles of every set, those in ``common`` last."""
+    """(shingle, key, place, early) for the first shingles of every set, those in ``common`` last; early: all of a small set, an eighth of a large one."""
 
     def points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shingles, keys, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+            shingles, keys, places, early = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, bool)]
             for key, s in {set_id(s): s for s in shingle_sets(batch.column("text")) if len(s)}.items():
                 if len(common):
                     late = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s
@@ -79,10 +80,11 @@ def meeting_points(docs: DataFrame, common: np.ndarray, percent: int) -> DataFra
                 shingles.append(first)
                 keys.append(np.full(len(first), key))
                 places.append(np.arange(len(first), dtype=np.int32))
+                early.append((first & np.uint64(7) == 0) | (len(s) < SMALL_SET))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingles).view(np.int64)), pa.array(np.concatenate(keys)),
-                                              pa.array(np.concatenate(places))], ["shingle", "key", "place"])
+                                              pa.array(np.concatenate(places)), pa.array(np.concatenate(early))], ["shingle", "key", "place", "early"])
 
-    return docs.mapInArrow(points, "shingle long, key long, place int")
+    return docs.mapInArrow(points, "shingle long, key long, place int, early boolean")
 
 
 def may_link(a: str, b: str, percent: int) -> Column:
@@ -149,7 +151,7 @@ def link_all(docs: DataFrame, pairs: DataFrame, roots: DataFrame | None, percent
     """
     if pairs.isEmpty():
         return roots
-    sets, most = shingles_of(docs, pairs), 2
+    sets, most = shingles_of(docs, pairs), 1
     while True:
         chosen = keep(pairs.withColumn("place", F.row_number().over(Window.partitionBy("a").orderBy(F.xxhash64("a", "b")))).where(F.col("place") <= most), "chosen")
         links = exact_links(chosen, sets, percent)
@@ -185,11 +187,13 @@ def near_copies(docs: DataFrame, id_col: str, text_col: str, percent: int = 80)
     nodes = described.where("NOT common").drop("common")
     points = keep(meeting_points(docs, np.sort(np.array([r[0] for r in common], np.int64).view(np.uint64)), percent), "points")
     shared = keep(points.groupBy("shingle").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least < most"), "shared")
-    members = points.join(shared.select("shingle"), "shingle").dropDuplicates(["shingle", "key"])
+    crowded = keep(points.join(shared.select("shingle"), "shingle").dropDuplicates(["shingle", "key"]), "crowded")
     sets = nodes.where("size > 0").groupBy("key").agg(F.first("size").alias("size"), F.first("bits").alias("bits"))
     # A set of one band can be similar to sets of its own band and the next.
     band = F.floor(F.log("size") / F.log(F.lit(100 / percent))).cast("int")
-    members = keep(members.join(sets.withColumn("band", band), "key"), "members")
+    sets = keep(sets.withColumn("band", band), "signatures")
+    # Large sets that are similar meet in many tiles; an eighth of them is enough to connect most, all others come later.
+    members = keep(crowded.where("early").join(sets, "key"), "members")
     side = lambda end, *more: [F.col("key").alias(end), F.col("size").alias(f"{end}_size"), F.col("bits").alias(f"{end}_bits"),
                                F.col("place").alias(f"{end}_place"), *more]
 
@@ -200,11 +204,11 @@ def near_copies(docs: DataFrame, id_col: str, text_col: str, percent: int = 80)
              .where((F.col("a") != F.col("b")) & may_link("a", "b", percent)))
     roots = link_all(docs, keep(ordered(pairs), "pairs"), None, percent)
     if roots is not None:
-        members = members.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+        crowded = crowded.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     else:
-        members = members.withColumn("root", F.col("key"))
-    open_tiles = members.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("shingle")
-    apart = keep(members.join(keep(open_tiles, "open"), "shingle"), "apart")
+        crowded = crowded.withColumn("root", F.col("key"))
+    open_tiles = crowded.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("shingle")
+    apart = keep(crowded.join(keep(open_tiles, "open"), "shingle").join(sets, "key"), "apart")
     upper = apart.select("shingle", "band", *side("a", F.col("root").alias("a_root")))
     lower = (apart.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") + 1)))
              .select("shingle", "band", *side("b", F.col("root").alias("b_root"))))
