@@ -137,12 +137,15 @@ def prepared_reviews(spark: SparkSession, folder: str, n: int = SAMPLE_PER_RATIN
                       sentiment_label(F.col("overall")).alias("sentiment"))
 
 
+NULL_TEXT = "\\N"  # keeps a missing text apart from an empty one in delimited files
+
+
 def prepare_reviews_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Balance, clean, drop stop words, lemmatise, label, and save as delimited text."""
     table = prepared_reviews(spark, folder)
     path = out or scratch_path(spark, "prepared-reviews")
-    table.write.mode("overwrite").option("header", True).csv(path)
-    return spark.read.option("header", True).schema(
+    table.write.mode("overwrite").option("header", True).option("nullValue", NULL_TEXT).csv(path)
+    return spark.read.option("header", True).option("nullValue", NULL_TEXT).schema(
         "review_id bigint, review_cleaned_lemmatized string, overall int, sentiment int").csv(path)
 
 

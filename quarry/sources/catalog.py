@@ -53,7 +53,8 @@ def replace_partitions(df: DataFrame, root: str, name: str, partition_cols: list
 
 
 def read_catalog_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_location(root, name))
+    """A table as published, without the column that only says which run wrote a row."""
+    return spark.read.parquet(table_location(root, name)).drop("run_hour")
 
 
 def describe_tables(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
