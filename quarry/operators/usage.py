@@ -41,7 +41,7 @@ def time_parts(df: DataFrame, col: str = "timestamp") -> DataFrame:
                      F.dayofmonth(c).alias("day"), F.hour(c).alias("hour"))
 
 
-def _seconds(n: int) -> Column:
+def seconds(n: int) -> Column:
     return F.expr(f"INTERVAL {int(n)} SECONDS")
 
 
@@ -52,25 +52,12 @@ def window_start(ts: Column, seconds: int) -> Column:
     return F.timestamp_micros(epoch - F.pmod(epoch, F.lit(size)))
 
 
-def window_totals(df: DataFrame, key: str, type_name: str, duration: str = "90 seconds") -> DataFrame:
-    """Sum of bytes per key and tumbling window, in long form.
-
-    Written once for batch and streaming frames: on a stream with a watermark
-    Spark keeps the window state and emits each window once in append mode.
-    """
-    w = F.window("timestamp", duration)
-    return (df.groupBy(w.alias("w"), F.col(key).alias("ID"))
-            .agg(F.sum("bytes").alias("value"))
-            .select(F.col("w.start").alias("timestamp"), "value", "ID",
-                    F.lit(type_name).alias("type")))
-
-
 # --------------------------------------------------------------------------
 # Hourly reports over the time-partitioned archive
 # --------------------------------------------------------------------------
 
-def _user_rows_per_id(users: DataFrame) -> DataFrame:
-    return users.groupBy("id").agg(F.count(F.lit(1)).alias("__users"))
+def user_rows_per_id(users: DataFrame) -> DataFrame:
+    return users.groupBy("id").agg(F.count(F.lit(1)).alias("user_rows"))
 
 
 def _hourly_sums(archive: DataFrame, extra: list[str]) -> DataFrame:
@@ -84,9 +71,9 @@ def _hourly_sums(archive: DataFrame, extra: list[str]) -> DataFrame:
 def hourly_by_antenna(archive: DataFrame, users: DataFrame) -> DataFrame:
     """Hourly bytes per antenna of events whose user is known, per time partition."""
     sums = _hourly_sums(archive, ["antenna_id"])
-    joined = sums.join(_user_rows_per_id(users), "id")
+    joined = sums.join(user_rows_per_id(users), "id")
     return (joined.groupBy(*PARTITION_COLUMNS, "timestamp", "antenna_id")
-            .agg(F.sum(F.col("__bytes") * F.col("__users")).alias("value"))
+            .agg(F.sum(F.col("__bytes") * F.col("user_rows")).alias("value"))
             .select("timestamp", "value", F.col("antenna_id").alias("ID"),
                     F.lit("TotalByAntenna_id").alias("type")))
 
@@ -121,65 +108,26 @@ def quota_breaches(archive: DataFrame, users: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Event-at-a-time watermark semantics, computed in batch
+# Lateness, record by record
 # --------------------------------------------------------------------------
 
-def arrival_watermarks(pairs: DataFrame, delay_seconds: int = 15, bucket: str = "1 hour") -> DataFrame:
-    """Watermark in force when each record arrives, one record per micro-batch.
+def arrival_watermarks(events: DataFrame, delay_seconds: int = 15, reached: int | None = None,
+                       bucket_seconds: int = 10) -> DataFrame:
+    """``events`` with the watermark that each one meets when it arrives.
 
-    ``pairs`` are enriched events with ``partition``, ``offset``, ``arrival``
-    (broker time) and ``timestamp`` (event time).  The watermark a record sees
-    is the largest event time among *earlier* records minus the delay.
+    That is the greatest event time of all earlier records, or ``reached``
+    (microseconds) if that is later, minus the delay; null before the first.
+    Records arrive in order of (arrival, partition, offset).
 
-    The running maximum is computed as a distributed prefix scan: records are
-    grouped into arrival-time buckets; each bucket's maximum is one small row,
-    a prefix maximum over the (few) bucket rows gives the carry-in, and a
-    window partitioned by bucket finishes the scan inside each bucket.  No
-    step puts all records in one task.
-    """
-    recs = pairs.select("partition", "offset", "arrival", "timestamp").dropDuplicates(["partition", "offset"])
-    recs = recs.withColumn("__bucket", F.window("arrival", bucket).start)
-    per_bucket = recs.groupBy("__bucket").agg(F.max("timestamp").alias("__bucket_max"))
-    carry = per_bucket.select(
-        "__bucket",
-        F.max("__bucket_max").over(Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("__carry"))
-    inside = Window.partitionBy("__bucket").orderBy("arrival", "partition", "offset") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    scanned = recs.withColumn("__prev", F.max("timestamp").over(inside)).join(carry, "__bucket")
-    prev_max = F.greatest("__prev", "__carry")
-    return scanned.select("partition", "offset",
-                          (prev_max - _seconds(delay_seconds)).alias("watermark"))
-
-
-def replay_window_totals(pairs: DataFrame, key: str, type_name: str, window_seconds: int = 90,
-                         delay_seconds: int = 15, watermarks: DataFrame | None = None) -> DataFrame:
-    """Totals a one-record-per-micro-batch stream emits in append mode.
-
-    An event is dropped when its window ends at or before the watermark on
-    arrival; a window is emitted once the final watermark reaches its end.
+    The running maximum is a prefix scan: one row per short span of arrival
+    carries the maximum of the spans before it, and a window inside each span
+    adds what came just before.  No task sees all records.
     """
-    wm = watermarks if watermarks is not None else arrival_watermarks(pairs, delay_seconds)
-    start = window_start(F.col("timestamp"), window_seconds)
-    end = start + _seconds(window_seconds)
-    # One scalar reaches the Spark driver: the watermark after the last record.
-    final_wm = pairs.agg((F.max("timestamp") - _seconds(delay_seconds)).alias("f")).first()["f"]
-    kept = (pairs.join(wm, ["partition", "offset"])
-            .where(F.col("watermark").isNull() | (end > F.col("watermark")))
-            .select(start.alias("timestamp"), end.alias("__end"), F.col(key).alias("ID"), "bytes"))
-    totals = kept.groupBy("timestamp", "__end", "ID").agg(F.sum("bytes").alias("value"))
-    if final_wm is None:
-        return totals.where(F.lit(False)).select("timestamp", "value", "ID", F.lit(type_name).alias("type"))
-    return (totals.where(F.col("__end") <= F.lit(final_wm))
-            .select("timestamp", "value", "ID", F.lit(type_name).alias("type")))
-
-
-def replay_late_events(pairs: DataFrame, window_seconds: int = 90, delay_seconds: int = 15,
-                       watermarks: DataFrame | None = None) -> DataFrame:
-    """Records whose event the watermark discards on arrival, listed once each."""
-    wm = watermarks if watermarks is not None else arrival_watermarks(pairs, delay_seconds)
-    end = window_start(F.col("timestamp"), window_seconds) + _seconds(window_seconds)
-    recs = pairs.select("partition", "offset", "timestamp", "id").dropDuplicates(["partition", "offset"])
-    return (recs.join(wm, ["partition", "offset"])
-            .where(end <= F.col("watermark"))
-            .select("partition", "offset", "timestamp", "id", "watermark"))
+    events = events.withColumn("__bucket", window_start(F.col("arrival"), bucket_seconds))
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    carry = (events.groupBy("__bucket").agg(F.max("timestamp").alias("__most"))
+             .select("__bucket", F.max("__most").over(before(Window.orderBy("__bucket"))).alias("__carry")))
+    inside = before(Window.partitionBy("__bucket").orderBy("arrival", "partition", "offset"))
+    latest = F.greatest(F.max("timestamp").over(inside), "__carry", F.timestamp_micros(F.lit(reached).cast("long")))
+    return (events.join(carry, "__bucket").withColumn("watermark", latest - seconds(delay_seconds))
+            .drop("__bucket", "__carry"))

@@ -1,78 +1,111 @@
 """The streaming usage job: parse, enrich, 90-second totals and the raw archive.
 
-Four streaming queries share one source definition:
+Three streaming queries share one source definition, each with its own checkpoint:
 
-* three totals (per user, antenna and app) with a 15-second watermark set
-  after the stream-to-static join, in append mode, so each window is
-  written once when the watermark passes its end;
+* byte totals per user, antenna and app, with a 15-second watermark;
 * the archive of every parsed event (not enriched) as Parquet partitioned by
-  year, month, day and hour.
-
-Each query has its own checkpoint.  Totals reach the metrics table through
-``foreachBatch``, which replaces the output of its (query, batch id)
-partition; a retried micro-batch therefore writes once, and a restart
-resumes from the checkpoint without losing or repeating rows.  Invalid
-records go to a quarantine table.
+  year, month, day and hour;
+* the quarantine of invalid records.
+
+Lateness is decided record by record, in order of arrival, so the totals do
+not depend on how many records a micro-batch holds.  Spark's own watermark
+moves once per micro-batch and cannot do that.  Each micro-batch therefore
+leaves its open windows and the greatest event time so far in tables keyed by
+batch id, and the next one starts from them.  A retried micro-batch replaces
+what it wrote before; a restart resumes from the checkpoint.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import usage as U
+from ..session import use_utc
+from ..sources import catalog
 from ..sources.broker import parse_records
 
-TOTALS = (("id", "TotalById", "by_user"), ("antenna_id", "TotalByAntenna_id", "by_antenna"),
-          ("app", "TotalByApp", "by_app"))
+TOTALS = {"id": "TotalById", "antenna_id": "TotalByAntenna_id", "app": "TotalByApp"}
+TOTALS_SCHEMA = "timestamp timestamp, value bigint, ID string, type string"
+LATE_SCHEMA = "partition int, offset bigint, timestamp timestamp, id string, watermark timestamp"
 
 
-def stream_totals(events: DataFrame, users: DataFrame, key: str, type_name: str,
-                  window: str = "90 seconds", delay: str = "15 seconds") -> DataFrame:
-    """Enrich a parsed event stream and total bytes per key and window."""
-    enriched = U.enrich(events.drop("arrival"), users).withWatermark("timestamp", delay)
-    return U.window_totals(enriched, key, type_name, window)
+def totals_writer(users: DataFrame, root: str, window_seconds: int = 90,
+                  delay_seconds: int = 15) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that keeps the tables ``metrics``, ``late``, ``open`` and ``reached`` under ``root``.
 
+    ``metrics`` gets each window once, when the watermark reaches its end;
+    ``late`` the events that arrive after that.
+    """
+    known = U.user_rows_per_id(users)
 
-def _idempotent_writer(path: str, query_name: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(*U.TOTAL_COLUMNS)
-         .withColumn("query", F.lit(query_name)).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("query", "batch_id").parquet(path))
+        spark = batch.sparkSession
+        place = lambda table, n: os.path.join(root, table, f"batch_id={n}")
+        save = lambda df, table: df.write.mode("overwrite").parquet(place(table, batch_id))
+        before = spark.createDataFrame([], TOTALS_SCHEMA)
+        reached = None
+        if batch_id > 0:
+            before = spark.read.schema(TOTALS_SCHEMA).parquet(place("open", batch_id - 1))
+            reached = spark.read.schema("micros bigint").parquet(place("reached", batch_id - 1)).first()["micros"]
+
+        events = batch.join(known, "id").persist()
+        try:
+            start = U.window_start(F.col("timestamp"), window_seconds)
+            marked = U.arrival_watermarks(events, delay_seconds, reached)
+            late = F.coalesce(start + U.seconds(window_seconds) <= F.col("watermark"), F.lit(False))
+            save(marked.where(late).select("partition", "offset", "timestamp", "id", "watermark").distinct(), "late")
+
+            keys = F.explode(F.array(*[F.struct(F.col(key).alias("ID"), F.lit(name).alias("type")) for key, name in TOTALS.items()]))
+            added = (marked.where(~late).select(start.alias("timestamp"), (F.col("bytes") * F.col("user_rows")).alias("value"), keys.alias("key"))
+                     .select("timestamp", "value", "key.*"))
+            totals = (before.unionByName(added).groupBy("timestamp", "ID", "type").agg(F.sum("value").alias("value"))
+                      .select(*U.TOTAL_COLUMNS))
+            newest = events.agg(F.max(F.unix_micros("timestamp")).alias("micros")).first()["micros"]
+            reached = max((m for m in (reached, newest) if m is not None), default=None)
+            closed = F.coalesce(F.unix_micros("timestamp") + (window_seconds + delay_seconds) * 1_000_000 <= F.lit(reached).cast("long"),
+                                F.lit(False))
+            save(totals.where(closed), "metrics")
+            save(totals.where(~closed), "open")
+            save(spark.createDataFrame([(reached,)], "micros bigint"), "reached")
+        finally:
+            events.unpersist()
+
     return write
 
 
-def start_usage_job(spark: SparkSession, records: DataFrame, users: DataFrame, metrics_path: str,
+def start_usage_job(spark: SparkSession, records: DataFrame, users: DataFrame, totals_path: str,
                     archive_path: str, quarantine_path: str, checkpoint_root: str,
                     trigger: dict | None = None,
                     parts: tuple[str, ...] = ("totals", "archive", "quarantine")) -> list[StreamingQuery]:
     """Start the totals, archive and quarantine queries; returns their handles.
 
     ``records`` is a streaming frame with the broker's columns (a Kafka source
-    or landed record files); ``users`` is the static user dimension.
+    or landed record files), which delivers older arrivals in earlier
+    micro-batches; ``users`` is the static user dimension.
     """
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    use_utc(spark)
     events, bad = parse_records(records)
-    handles = []
     trig = trigger or {"availableNow": True}
-    for key, type_name, name in (TOTALS if "totals" in parts else ()):
-        totals = stream_totals(events, users, key, type_name)
-        handles.append(totals.writeStream.outputMode("append").queryName(name).trigger(**trig)
-                       .option("checkpointLocation", os.path.join(checkpoint_root, name))
-                       .foreachBatch(_idempotent_writer(metrics_path, name)).start())
-    archive = U.time_parts(events.drop("partition", "offset", "arrival"))
+
+    def stream(df: DataFrame, name: str):
+        return (df.writeStream.outputMode("append").queryName(name).trigger(**trig)
+                .option("checkpointLocation", os.path.join(checkpoint_root, name)))
+
+    handles = []
+    if "totals" in parts:
+        for name, schema in (("metrics", TOTALS_SCHEMA), ("late", LATE_SCHEMA)):
+            catalog.create_if_absent(spark, totals_path, name, schema)
+        handles.append(stream(events, "totals").foreachBatch(totals_writer(users, totals_path)).start())
     if "archive" in parts:
-        handles.append(archive.writeStream.format("parquet").outputMode("append").queryName("archive").trigger(**trig)
-                   .option("checkpointLocation", os.path.join(checkpoint_root, "archive"))
-                   .partitionBy(*U.PARTITION_COLUMNS).option("path", archive_path).start())
+        archive = U.time_parts(events.drop("partition", "offset", "arrival"))
+        handles.append(stream(archive, "archive").format("parquet").partitionBy(*U.PARTITION_COLUMNS).start(archive_path))
     if "quarantine" in parts:
-        handles.append(bad.writeStream.format("parquet").outputMode("append").queryName("quarantine").trigger(**trig)
-                   .option("checkpointLocation", os.path.join(checkpoint_root, "quarantine"))
-                   .option("path", quarantine_path).start())
+        handles.append(stream(bad, "quarantine").format("parquet").start(quarantine_path))
     return handles
 
 
@@ -84,6 +117,12 @@ def drain(handles: list[StreamingQuery]) -> None:
             raise RuntimeError(f"streaming query {h.name} failed: {h.exception()}")
 
 
-def metrics_table(spark: SparkSession, metrics_path: str) -> DataFrame:
-    """The metrics table's totals (timestamp, value, ID, type)."""
-    return spark.read.parquet(metrics_path).select(*U.TOTAL_COLUMNS)
+def metrics_table(spark: SparkSession, totals_path: str) -> DataFrame:
+    """The totals (timestamp, value, ID, type) of all windows that have closed."""
+    return spark.read.parquet(catalog.table_location(totals_path, "metrics")).select(*U.TOTAL_COLUMNS)
+
+
+def late_events(spark: SparkSession, totals_path: str) -> DataFrame:
+    """Events left out of the totals, each with the watermark that it met."""
+    return spark.read.parquet(catalog.table_location(totals_path, "late")).select(
+        "partition", "offset", "timestamp", "id", "watermark")

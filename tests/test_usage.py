@@ -2,13 +2,13 @@
 
 import datetime as dt
 import json
-import os
-import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import usage as U
-from quarry.sources.broker import RECORD_SCHEMA, parse_records
+from quarry.session import use_utc
+from quarry.sources.broker import RECORD_SCHEMA, parse_records, read_record_files
 from quarry.streaming import usage_job as J
 
 UTC = dt.timezone.utc
@@ -57,39 +57,35 @@ def _users(spark):
 SECONDS = [10, 89, 100, 80, 106, 300, 20]
 
 
-def test_watermark_replay_golden(spark):
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    events, bad = parse_records(_records(spark, SECONDS))
-    pairs = U.enrich(events, _users(spark))
-    totals = {r["timestamp"].timestamp(): r["value"]
-              for r in U.replay_window_totals(pairs, "id", "TotalById").collect()}
-    assert totals == {0.0: 3, 90.0: 2}
-    late = [r["timestamp"].timestamp() for r in U.replay_late_events(pairs).collect()]
-    assert late == [20.0]
-    assert bad.count() == 0
-
-
-def test_streaming_job_matches_golden_one_record_per_batch(spark):
-    base = tempfile.mkdtemp(prefix="quarry-stream-")
-    landing = os.path.join(base, "landing")
-    for i, s in enumerate(SECONDS):
-        _records(spark, [s]).withColumn("offset", F.lit(i).cast("long")).coalesce(1) \
-            .write.mode("append").parquet(os.path.join(landing, f"slice={i:03d}"))
-    records = (spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1)
-               .option("recursiveFileLookup", "true").parquet(landing))
-    paths = {k: os.path.join(base, k) for k in ("metrics", "archive", "quarantine", "ck")}
-    handles = J.start_usage_job(spark, records, _users(spark), paths["metrics"], paths["archive"],
-                                paths["quarantine"], paths["ck"])
-    J.drain(handles)
-    m = J.metrics_table(spark, paths["metrics"]).where(F.col("type") == "TotalById")
-    assert {r["timestamp"].timestamp(): r["value"] for r in m.collect()} == {0.0: 3, 90.0: 2}
-    assert spark.read.parquet(paths["archive"]).count() == len(SECONDS)
-    # a restart on the same checkpoints finds nothing new and writes nothing twice
-    handles = J.start_usage_job(spark, records, _users(spark), paths["metrics"], paths["archive"],
-                                paths["quarantine"], paths["ck"])
-    J.drain(handles)
-    assert J.metrics_table(spark, paths["metrics"]).where(F.col("type") == "TotalById").count() == 2
-    assert spark.read.parquet(paths["archive"]).count() == len(SECONDS)
+def _totals_by_user(spark, path):
+    return {r["timestamp"].timestamp(): r["value"]
+            for r in J.metrics_table(spark, path).where(F.col("type") == "TotalById").collect()}
+
+
+@pytest.mark.parametrize("per_batch", [1, 3, 7])
+def test_totals_do_not_depend_on_the_micro_batches(spark, tmp_path, per_batch):
+    use_utc(spark)
+    events, _ = parse_records(_records(spark, SECONDS))
+    write = J.totals_writer(_users(spark), str(tmp_path))
+    for n, at in enumerate(range(0, len(SECONDS), per_batch)):
+        batch = events.where(F.col("offset").between(at, at + per_batch - 1))
+        write(batch, n)
+        write(batch, n)  # a retried micro-batch writes once
+    assert _totals_by_user(spark, str(tmp_path)) == {0.0: 3, 90.0: 2}
+    assert [(r["offset"], r["timestamp"].timestamp(), r["watermark"].timestamp())
+            for r in J.late_events(spark, str(tmp_path)).collect()] == [(6, 20.0, 285.0)]
+
+
+def test_job_resumes_where_it_stopped(spark, tmp_path):
+    landing, *paths = [str(tmp_path / k) for k in ("landing", "totals", "archive", "quarantine", "checkpoints")]
+    records = _records(spark, SECONDS)
+    for arrived in (records.where("offset < 4"), records.where("offset >= 4"), None):  # the last start finds nothing new
+        if arrived is not None:
+            arrived.write.mode("append").parquet(landing)
+        J.drain(J.start_usage_job(spark, read_record_files(spark, landing), _users(spark), *paths))
+    assert _totals_by_user(spark, paths[0]) == {0.0: 3, 90.0: 2}
+    assert J.metrics_table(spark, paths[0]).count() == 6
+    assert spark.read.parquet(paths[1]).count() == len(SECONDS)
 
 
 def test_strict_parsing_quarantines_bad_values(spark):
