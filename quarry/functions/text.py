@@ -31,7 +31,7 @@ def _unescape(s: pd.Series) -> pd.Series:
 
 def decode_entities(col: Column) -> Column:
     """Decode named and numeric HTML entities."""
-    return F.when(col.contains("&"), _unescape(col)).otherwise(col)
+    return F.coalesce(_unescape(F.when(col.contains("&"), col)), col)  # texts without one go to Python as nulls
 
 
 def strip_markup(col: Column, comments: bool = False) -> Column:

@@ -75,7 +75,7 @@ def noun_lemmas(lexicon: DataFrame) -> DataFrame:
 def review_lemmas(spark: SparkSession, folder: str, stopwords: list[str] | None = None) -> DataFrame:
     """Each review token replaced by its noun lemma from the lexicon."""
     toks = _distinct_tokens(spark, folder, stopwords)
-    lex = F.broadcast(noun_lemmas(read_table(spark, folder, "word_lemmas")))
+    lex = noun_lemmas(read_table(spark, folder, "word_lemmas"))
     lem = TX.map_tokens(toks, "review_id", "tokens", lex, "lemmas").select("review_id", "lemmas")
     return reviews(spark, folder).select("review_id").join(lem, "review_id", "left")
 
@@ -129,7 +129,7 @@ def prepared_reviews(spark: SparkSession, folder: str, n: int = SAMPLE_PER_RATIN
         .withColumn("__row", F.monotonically_increasing_id()).cache()
     toks = sample.select("__row", X.drop_stopwords(X.split_tokens(X.clean_review(F.col("review_text"))), stop)
                          .alias("tokens"))
-    lex = F.broadcast(noun_lemmas(read_table(spark, folder, "word_lemmas")))
+    lex = noun_lemmas(read_table(spark, folder, "word_lemmas"))
     lem = TX.map_tokens(toks, "__row", "tokens", lex, "lemmas")
     out = sample.join(lem.select("__row", "lemmas"), "__row")
     return out.select("review_id", F.array_join("lemmas", " ").alias("review_cleaned_lemmatized"),
@@ -254,7 +254,7 @@ SELECT sentiment, reviews, (SELECT SUM(reviews) FROM c) / ((SELECT COUNT(*) FROM
 def review_sequences(spark: SparkSession, folder: str, vocab: int = 5000, length: int = 200) -> DataFrame:
     """Each review's lemmas as a fixed-length id sequence over a frequency-ranked vocabulary."""
     toks = _distinct_tokens(spark, folder)
-    lex = F.broadcast(noun_lemmas(read_table(spark, folder, "word_lemmas")))
+    lex = noun_lemmas(read_table(spark, folder, "word_lemmas"))
     lem = TX.map_tokens(toks, "review_id", "tokens", lex, "lemmas").cache()
     ids = TX.frequency_ids(lem.where(is_training()), "lemmas", vocab)
     rows = lem.select("review_id", F.coalesce("lemmas", F.array().cast("array<string>")).alias("lemmas"))

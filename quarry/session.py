@@ -44,12 +44,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from the session's ``spark.checkpoint.dir``.  Only when the session
-    leaves it unset (a local session, as in tests) is a fresh local folder
-    created and registered.
+    leaves it unset is a fresh local folder created and registered, and only
+    in a local session: the machines of a cluster do not share such folders.
     """
     sc = spark.sparkContext
     path = sc.getConf().get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not path:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all machines of the cluster share")
         path = tempfile.mkdtemp(prefix="quarry-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)

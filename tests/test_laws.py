@@ -115,3 +115,11 @@ def test_runs_on_odd_tables(spark, data_dir, fn, _):
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")
     fn(spark, odd).collect()
+
+
+def test_similar_pages_are_those_of_all_pairs(spark, data_dir):
+    texts = pages.page_text(spark, os.path.join(data_dir, "sf0.001")).cache()
+    every = pages.similar_pairs(texts)
+    for least in (0.3, 0.5, 0.9):
+        want = {tuple(r) for r in every.where(F.col("similarity") >= least).collect()}
+        assert {tuple(r) for r in pages.similar_pairs(texts, min_sim=least).collect()} == want
