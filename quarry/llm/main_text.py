@@ -1,9 +1,10 @@
 """Main text of web pages by the maximum-scoring subsequence.
 
 A page is a sequence of words and tags.  Words score positive and tags
-negative; words in parts that labelled pages show to lie outside the article
-score negative too.  One scan finds the contiguous region with the greatest
-sum.  Its blocks, without those in such parts, are the main text.
+negative.  Parts that labelled pages show to lie outside the article are left
+out and score nothing, so an article goes on after them however long they are.
+One scan finds the contiguous region with the greatest sum.  Its blocks are
+the main text.
 """
 
 from __future__ import annotations
@@ -43,7 +44,8 @@ OUTSIDE = set("nav footer aside form menu dialog button head title "
 ARTICLE = {"article"}
 #: Tags that hold any content; where they lie says nothing about the next page.
 GENERIC = set("html body div section main p ul ol li table tr td h1 h2 h3 h4 h5 h6".split())
-NEGATIVE_WORD = -0.3
+#: Weight of a tag that articles may hold: a list's only item, a link of one word, still adds to the sum.
+TAG = -0.2
 
 
 def names_of(tag: str, attributes: str) -> frozenset[str]:
@@ -86,7 +88,7 @@ class PageModel:
         self.tags, self.parts = tags or {}, parts or {}
 
     def outside(self, names: tuple[frozenset[str], ...]) -> bool:
-        return any(self.parts.get(n, -2.0 if n.lstrip(".") in OUTSIDE else 0.0) < -1.5 for part in names for n in part)
+        return any(self.parts.get(n, -2.0 if n.lstrip(".") in OUTSIDE else 0.0) < -1.5 for part in set(names) for n in part)
 
     def main_text(self, html: str | None) -> str:
         """Blocks of the best region joined by one space, each with its white space turned into single spaces; empty if none."""
@@ -114,10 +116,10 @@ class PageModel:
                     known[names] = self.outside(names)
                 if not known[names]:
                     line.append(value)
-                elif not value.isspace():
-                    total += NEGATIVE_WORD * (value.count(" ") + 1)
             elif kind == "tag":
-                total += self.tags.get(value, -0.5)
+                weight = self.tags.get(value, TAG)
+                if weight and not self.outside(names):
+                    total += weight
             else:
                 close()
         close()
@@ -127,21 +129,26 @@ class PageModel:
 def fit_pages(pages: Iterable[str]) -> PageModel:
     """Weights from pages that mark their article.
 
-    A tag's weight is minus its share outside the article; a part's weight is
-    the logarithm of how much likelier its words lie in the article than others.
+    A part's weight is the logarithm of how much likelier its words lie in the
+    article than others.  Tags are judged by where they lie besides the parts
+    left out: one that no article holds weighs as much as a word, any other at
+    most ``TAG``.
     """
+    pages = list(pages)
     words, tags = (Counter(), Counter()), (Counter(), Counter())
     for html in pages:
         for kind, value, names in scan(html):
-            within = any(ARTICLE & part for part in names)
             if kind == "text" and value.strip():
-                words[within].update({n: len(value.split()) for part in names for n in part})
-            elif kind == "tag":
-                tags[within][value] += 1
+                words[any(ARTICLE & part for part in names)].update({n: len(value.split()) for part in names for n in part})
     base = math.log((words[1]["body"] + 1.0) / (words[0]["body"] + 1.0))
     parts = {n: math.log((words[1][n] + 1.0) / (words[0][n] + 1.0 + 20.0 * (n.lstrip(".") in OUTSIDE))) - base
              for n in words[0].keys() | words[1].keys() if n not in GENERIC}
-    return PageModel({t: -tags[0][t] / (tags[0][t] + tags[1][t]) for t in tags[0].keys() | tags[1].keys()}, parts)
+    known = PageModel(parts=parts)
+    for html in pages:
+        for kind, value, names in scan(html):
+            if kind == "tag" and value not in GENERIC and not known.outside(names):
+                tags[any(ARTICLE & part for part in names)][value] += 1
+    return PageModel({t: TAG * tags[0][t] / (tags[0][t] + tags[1][t]) if tags[1][t] else -1.0 for t in tags[0].keys() | tags[1].keys()}, parts)
 
 
 def learn_pages(pages: DataFrame, id_col: str, html_col: str, most_pages: int = 500) -> PageModel:

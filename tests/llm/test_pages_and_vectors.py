@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import queries
-from quarry.llm.main_text import PageModel, learn_pages, main_text
+from quarry.llm.main_text import PageModel, fit_pages, learn_pages, main_text
 from quarry.llm.neighbours import nearest_neighbours
 from quarry.llm.url_rules import judge_urls
 
@@ -74,6 +74,20 @@ def test_main_text_leaves_out_what_surrounds_the_article():
                                            "Roads were closed until the end of the week.")
 
 
+def test_main_text_goes_on_around_long_asides_and_lists_of_links():
+    """Pages made up for the test: in those to learn from, lists and links lie in the menu only."""
+    menu = "<nav><ul>" + "<li><a href='/'>Home</a></li>" * 6 + "</ul></nav>"
+    learned = fit_pages([f"<html><body>{menu}<div class='ad'>Buy this now</div><article><h1>Rain</h1><p>It rained for three days.</p></article>"
+                         "<footer>By us</footer></body></html>"] * 20)
+    links = "<ul><li><a href='/a'>Snow</a></li><li><a href='/b'>Hail</a></li></ul>"
+    for part in ("<aside>{}</aside>", "<div class='ad'>{}</div>", "<form>{}</form>", "<div class='comments'>{}</div>"):
+        aside = part.format("<p><a href='/x'>Read</a> this <img> other story too</p>" * 50)
+        page = f"<html><body>{menu}<h1>Rain</h1><p>A short lead.</p>{aside}{links}<p>{'It rained. ' * 20}</p>{aside}<p>The end.</p>{links}</body></html>"
+        for model in (learned, PageModel()):
+            assert model.main_text(page) == f"Rain A short lead. Snow Hail {'It rained. ' * 20}The end. Snow Hail"
+    assert learned.main_text(f"<body>{menu}{links}<p>Then it stopped.</p></body>") == "Snow Hail Then it stopped."
+
+
 def test_main_text_of_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain words only"), (4, "<p"), (5, "<div>" * 3000 + "deep"), (None, "<article><p>x y z</p></article>")]
     pages = spark.createDataFrame([(*r, "t") for r in rows], "page_id long, html string, text string")
