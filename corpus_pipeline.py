@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.languages import UNDETERMINED, identify, learn_languages
+from quarry.llm.languages import in_known_languages, learn_languages
 from quarry.llm.mixing import keep, mix_sources
 from quarry.llm.near_copies import near_copies
 from quarry.llm.packing import pack_texts
@@ -26,10 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_undetermined_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a known language; texts without letters, or with no language that makes up half of them, go."""
-    found = identify(learn_languages(docs, "doc_id", "text", "lang"), "text")
-    return (docs.withColumn("found_language", found)
-            .where((F.col("found_language.language") != UNDETERMINED) & (F.col("found_language.score") >= 0.5)).drop("found_language"))
+    """Documents in known languages, however many they mix; texts without letters, or that no mixture of the languages explains, go."""
+    return docs.where(in_known_languages(learn_languages(docs, "doc_id", "text", "lang"), "text"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -83,6 +83,28 @@ def infer(counts: np.ndarray, model: LanguageModel, penalty: float = 8.0) -> tup
     return best[1], min(1.0, best[2])
 
 
+def explains(counts: np.ndarray, model: LanguageModel, penalty: float = 8.0) -> bool:
+    """Whether the languages, in any mixture, explain the n-grams at least as well as an unknown one.
+
+    The unknown language holds every n-gram equally often and costs the penalty of one more language, so a few n-grams cannot decide for it.
+    """
+    present = np.flatnonzero(counts)
+    counts = counts[present].astype(float)
+    _, fit = proportions(counts, np.exp(model.logs[present]))
+    return bool(fit >= -counts.sum() * BITS * np.log(2) - penalty * np.log1p(counts.sum()) / 2)
+
+
+def in_known_languages(model: LanguageModel, text_col: str) -> Column:
+    """Whether each text is written in the model's languages, in one or in any mixture of them; false for texts without a letter."""
+
+    @F.arrow_udf("boolean")
+    def known(texts: pa.Array) -> pa.Array:
+        return pa.array([bool(model.names) and any(map(str.isalpha, text.as_py() or "")) and explains(counts, model)
+                         for text, counts in zip(texts, gram_counts(texts))], pa.bool_())
+
+    return known(F.col(text_col))
+
+
 def identify(model: LanguageModel, text_col: str) -> Column:
     """Struct (language, score) of each text: its main language and that one's share of the text, from 0 to 1.
 

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+import corpus_pipeline
 from quarry.llm import queries
 from quarry.llm.fingerprints import from_text, fingerprints, merge, resemblance, sketch
 from quarry.llm.languages import identify, learn_languages
@@ -230,6 +231,21 @@ def test_languages_of_held_out_documents(spark, folder, documents):
     assert (got[got.held_out].lang_pred == got[got.held_out].lang).mean() > 0.97
 
 
+def test_corpus_keeps_documents_that_mix_languages(spark, folder, documents):
+    """Mixtures of the given documents, and texts made up for the test: noise, and a sentence in a language that was not learned."""
+    whole = documents[documents.text.str.len() > 400].drop_duplicates("lang").sort_values("lang")
+    parts = whole.text.str[:400].tolist()
+    assert len(parts) == 4
+    noise = "".join(np.random.default_rng(4).choice(list("abcdefghijklmnopqrstuvwxyz   "), 400))
+    finnish = "Kaikki ihmiset syntyv\u00e4t vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu j\u00e4rki ja omatunto. " * 3
+    texts = {-1: " ".join(parts), -2: " ".join(parts[:3]), -3: " ".join(parts[:2]) + parts[2][:40], -4: "ok", -5: noise, -6: finnish, -7: "12 ?", -8: None}
+    added = spark.createDataFrame([(i, t, None, "made up") for i, t in texts.items()], "doc_id long, text string, lang string, source string")
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "text", "lang", "source").unionByName(added)
+    kept = {r[0] for r in corpus_pipeline.drop_undetermined_languages(spark, docs, folder).select("doc_id").collect()}
+    assert {i for i in kept if i < 0} == {-1, -2, -3, -4}
+    assert kept >= set(documents.doc_id)
+
+
 def test_scores_of_odd_rows(spark):
     docs = odd_documents(spark)
     labels = spark.createDataFrame([(1, 1, 0), (3, 0, 1), (5, 1, 0), (8, 0, 1)], "doc_id long, quality int, toxic int")
