@@ -18,6 +18,8 @@ from .near_copies import near_copies
 from .neighbours import nearest_neighbours
 from .packing import pack_texts
 from .quality import learn_quality, quality
+from .resampling import resample
+from .secrets import KINDS, learn_secrets, secrets
 from .toxicity import learn_lexicon, toxicity
 from .url_rules import judge_urls
 
@@ -92,3 +94,20 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 2,048 tokens."""
     return pack_texts(read_table(spark, folder, "documents"), "doc_id", "text").select(
         F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn to read like the ``benchmark`` texts."""
+    docs, target = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return resample(docs, target, "doc_id", "text", "text")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in each document: how many of each kind patterns find, and where they and those of a learned format lie."""
+    docs = read_table(spark, folder, "documents")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    found = docs.select("doc_id", secrets(learn_secrets(docs, "text"), "text").alias("all"))
+    found = found.withColumn("base", F.filter("all", lambda s: s["score"].isNull()))
+    of_kind = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    counts = [of_kind(kind).alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("all").alias("spans"))
