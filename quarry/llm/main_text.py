@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from .samples import labelled_sample
 
+#: Attributes up to the tag's end; only a quote right behind an equals sign opens a quoted value.  No way back, so broken tags cost no time.
+ATTRIBUTES = r"""(?:=\s*+(?:"[^"]*"|'[^']*')?+|[^>=<]|<(?![a-zA-Z/!]))*+"""
 TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|svg|math|noscript|iframe|object|textarea|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)", re.S | re.I)
-NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+    rf"<!--.*?(?:-->|\Z)|<(script|style|template|svg|math|noscript|iframe|object|textarea|select)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][\w:-]*)({ATTRIBUTES})>|<[!?][^>]*(?:>|\Z)|([^<]+|<)", re.S | re.I)
+NAMES = re.compile(r"""\b(class|id|role)?[\w:-]*\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*))""", re.I)
 PARTS = re.compile(r"[^a-z]+")
 SPACE = re.compile(r"\s+")
 
@@ -36,12 +38,14 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 #: Tags that a new tag of the same kind, or the end of their parent, closes.
 OPEN_ENDED = set("p li dt dd tr td th option thead tbody tfoot".split())
 #: Tags and words of class names that mark parts outside the article, until labelled pages say otherwise.
-OUTSIDE = set("nav footer aside form menu dialog button head title "
-              "ad ads advert advertisement banner breadcrumb comment comments consent cookie cookies disclaimer footer login menu modal "
+OUTSIDE = set("nav header footer aside form menu dialog button head title "
+              "ad ads advert advertisement alert banner breadcrumb comment comments consent cookie cookies disclaimer footer login menu modal "
               "nav navbar navigation newsletter notice popup promo recommended related replies reply share sharing sidebar signup social "
               "sponsor sponsored subscribe widget".split())
-#: Tags and class names that hold the article in labelled pages.
-ARTICLE = {"article"}
+#: Tags that hold the article; a ``header`` in them is the article's own.
+ARTICLE = {"article", "main"}
+#: How much the weights of a part's tag and class names must add up to below zero for it to lie outside.
+OUTSIDE_WEIGHT = -1.5
 #: Tags that hold any content; where they lie says nothing about the next page.
 GENERIC = set("html body div section main p ul ol li table tr td h1 h2 h3 h4 h5 h6".split())
 #: Weight of a tag that articles may hold: a list's only item, a link of one word, still adds to the sum.
@@ -50,45 +54,56 @@ TAG = -0.2
 
 def names_of(tag: str, attributes: str) -> frozenset[str]:
     """The tag and the words of its class, id and role."""
-    found = {p for m in NAMES.finditer(attributes) for p in PARTS.split((m[1] or m[2] or m[3] or "").lower()) if p} if attributes else set()
-    return frozenset({tag} | {f".{p}" for p in found})
+    values = (m[2] or m[3] or m[4] or "" for m in NAMES.finditer(attributes) if m[1]) if attributes else ()
+    return frozenset({tag} | {f".{p}" for v in values for p in PARTS.split(v.lower()) if p})
 
 
-def scan(html: str) -> Iterator[tuple[str, str, tuple[frozenset[str], ...]]]:
-    """('text', text, open parts), ('tag', name, open parts) for start tags and ('break', name, ()) between blocks."""
-    parts: list[tuple[str, frozenset[str]]] = []
+def scan(html: str) -> Iterator[tuple[str, object]]:
+    """What a page holds, in order: ('text', text), ('inline', tag), ('open', names) and ('close', number of parts) of blocks, ('break', None)."""
+    parts: list[str] = []
+    open_tags: Counter = Counter()
+
+    def close(n: int) -> tuple[str, int]:
+        open_tags.subtract(parts[len(parts) - n:])
+        del parts[len(parts) - n:]
+        return "close", n
+
     for m in TOKENS.finditer(html):
         if m[5] is not None:
-            yield "text", m[5], tuple(n for _, n in parts)
-        elif m[3] is not None:
-            tag = m[3].lower()
-            if tag in INLINE:
-                if not m[2]:
-                    yield "tag", tag, tuple(n for _, n in parts)
-                continue
-            if m[2]:
-                at = next((i for i in range(len(parts) - 1, -1, -1) if parts[i][0] == tag), None)
-                if at is not None:
-                    del parts[at:]
-            elif tag not in VOID:
-                if tag in OPEN_ENDED and parts and parts[-1][0] == tag or parts and parts[-1][0] == "p":
-                    parts.pop()
-                parts.append((tag, names_of(tag, m[4])))
-            yield "break", tag, ()
+            yield "text", m[5]
+        elif m[3] is None:
+            if m[1] is not None:
+                yield "break", None
+        elif (tag := m[3].lower()) in INLINE:
             if not m[2]:
-                yield "tag", tag, tuple(n for _, n in parts)
-        elif m[1] is not None:
-            yield "break", m[1].lower(), ()
+                yield "inline", tag
+        elif m[2]:
+            if open_tags[tag] > 0:
+                yield close(next(n for n, t in enumerate(reversed(parts), 1) if t == tag))
+            else:
+                yield "break", None
+        elif tag in VOID:
+            yield "break", None
+        else:
+            if parts and (parts[-1] == "p" or parts[-1] == tag and tag in OPEN_ENDED):
+                yield close(1)
+            parts.append(tag)
+            open_tags[tag] += 1
+            yield "open", names_of(tag, m[4])
 
 
 class PageModel:
-    """Weights of tags, and of the parts that words lie in; unknown ones follow ``OUTSIDE``."""
+    """Weights of tags, and of the tags and class names of parts; unknown ones follow ``OUTSIDE``."""
 
     def __init__(self, tags: dict[str, float] | None = None, parts: dict[str, float] | None = None):
         self.tags, self.parts = tags or {}, parts or {}
 
-    def outside(self, names: tuple[frozenset[str], ...]) -> bool:
-        return any(self.parts.get(n, -2.0 if n.lstrip(".") in OUTSIDE else 0.0) < -1.5 for part in set(names) for n in part)
+    def outside(self, names: frozenset[str], in_article: bool) -> bool:
+        """Whether a part lies outside the article: its names' weights are added up, so one of them alone does not decide."""
+        if in_article:
+            names = names - {"header", ".header"}
+        default = lambda n: 3.0 if n in ARTICLE else -2.0 if n.lstrip(".") in OUTSIDE else 0.0
+        return sum(self.parts.get(n, default(n)) for n in names) < OUTSIDE_WEIGHT
 
     def main_text(self, html: str | None) -> str:
         """Blocks of the best region joined by one space, each with its white space turned into single spaces; empty if none."""
@@ -96,7 +111,6 @@ class PageModel:
         first = start = end = 0
         blocks: list[str] = []
         line: list[str] = []
-        known: dict[tuple, bool] = {}
 
         def close() -> None:
             nonlocal total, start, best, first, end
@@ -110,55 +124,109 @@ class PageModel:
                 if total > best:
                     best, first, end = total, start, len(blocks)
 
-        for kind, value, names in scan(html or ""):
+        for kind, value, left_out, _ in placed(scan(html or ""), self):
             if kind == "text":
-                if names not in known:
-                    known[names] = self.outside(names)
-                if not known[names]:
+                if not left_out:
                     line.append(value)
-            elif kind == "tag":
-                weight = self.tags.get(value, TAG)
-                if weight and not self.outside(names):
-                    total += weight
+            elif kind == "inline":
+                if not left_out:
+                    total += self.tags.get(value, TAG)
             else:
                 close()
+                if kind == "open" and not left_out:
+                    total += min((self.tags.get(n, TAG) for n in value if n[0] != "."), default=TAG)
         close()
         return " ".join(blocks[first:end])
 
 
-def fit_pages(pages: Iterable[str]) -> PageModel:
-    """Weights from pages that mark their article.
+def placed(events: Iterable[tuple[str, object]], model: PageModel) -> Iterator[tuple[str, object, bool, bool]]:
+    """Events with whether they lie in a part left out, and whether in an article; what a part decides holds for all within."""
+    stack = [(False, False)]
+    for kind, value in events:
+        if kind == "close":
+            del stack[len(stack) - value:]
+        elif kind == "open":
+            left_out, in_article = stack[-1]
+            stack.append((left_out or model.outside(value, in_article), in_article or bool(ARTICLE & value)))
+        yield kind, value, *stack[-1]
 
-    A part's weight is the logarithm of how much likelier its words lie in the
-    article than others.  Tags are judged by where they lie besides the parts
-    left out: one that no article holds weighs as much as a word, any other at
-    most ``TAG``.
-    """
-    pages = list(pages)
-    words, tags = (Counter(), Counter()), (Counter(), Counter())
+
+def count_parts(pages: Iterable[str]) -> tuple[Counter, Counter]:
+    """For every tag and class name, how many words lie in parts of that name outside and inside of articles."""
+    found = Counter(), Counter()
     for html in pages:
-        for kind, value, names in scan(html):
-            if kind == "text" and value.strip():
-                words[any(ARTICLE & part for part in names)].update({n: len(value.split()) for part in names for n in part})
-    base = math.log((words[1]["body"] + 1.0) / (words[0]["body"] + 1.0))
-    parts = {n: math.log((words[1][n] + 1.0) / (words[0][n] + 1.0 + 20.0 * (n.lstrip(".") in OUTSIDE))) - base
-             for n in words[0].keys() | words[1].keys() if n not in GENERIC}
-    known = PageModel(parts=parts)
+        words, stack, since = [0, 0], [], {}
+        events = [*scan(html)]
+        for (kind, value, _, in_article) in placed([*events, ("close", sum(k == "open" for k, _ in events) - sum(v for k, v in events if k == "close"))], PageModel()):
+            if kind == "text":
+                words[in_article] += len(value.split())
+            elif kind == "open":
+                stack.append([n for n in value if n not in since])  # a name within itself counts once
+                since.update({n: tuple(words) for n in stack[-1]})
+            elif kind == "close":
+                for names in stack[len(stack) - value:]:
+                    for n in names:
+                        for side, before in enumerate(since.pop(n)):
+                            found[side][n] += words[side] - before
+                del stack[len(stack) - value:]
+    return found
+
+
+def count_tags(pages: Iterable[str], parts: dict[str, float]) -> tuple[Counter, Counter]:
+    """How often each tag occurs outside and inside of articles, without parts left out."""
+    found = Counter(), Counter()
     for html in pages:
-        for kind, value, names in scan(html):
-            if kind == "tag" and value not in GENERIC and not known.outside(names):
-                tags[any(ARTICLE & part for part in names)][value] += 1
-    return PageModel({t: TAG * tags[0][t] / (tags[0][t] + tags[1][t]) if tags[1][t] else -1.0 for t in tags[0].keys() | tags[1].keys()}, parts)
+        for kind, value, left_out, in_article in placed(scan(html), PageModel(parts=parts)):
+            if kind in ("inline", "open") and not left_out:
+                found[in_article].update(t for t in ([value] if kind == "inline" else value) if t[0] != "." and t not in GENERIC)
+    return found
+
+
+def part_weights(outside: Counter, inside: Counter) -> dict[str, float]:
+    """The logarithm of how much likelier words of each name lie in the article than others."""
+    base = math.log((inside["body"] + 1.0) / (outside["body"] + 1.0))
+    return {n: math.log((inside[n] + 1.0) / (outside[n] + 1.0 + 20.0 * (n.lstrip(".") in OUTSIDE))) - base
+            for n in outside.keys() | inside.keys() if n not in GENERIC}
+
+
+def tag_weights(outside: Counter, inside: Counter) -> dict[str, float]:
+    """A tag that no article holds weighs as much as a word, any other at most ``TAG``."""
+    return {t: TAG * outside[t] / (outside[t] + inside[t]) if inside[t] else -1.0 for t in outside.keys() | inside.keys()}
+
+
+def fit_pages(pages: Iterable[str]) -> PageModel:
+    """Weights from pages that mark their article."""
+    pages = list(pages)
+    parts = part_weights(*count_parts(pages))
+    return PageModel(tag_weights(*count_tags(pages, parts)), parts)
 
 
 def learn_pages(pages: DataFrame, id_col: str, html_col: str, most_pages: int = 500) -> PageModel:
-    """``fit_pages`` of the pages with an ``article`` tag, of at most ``most_pages`` of them, chosen by a hash of the id."""
+    """``fit_pages`` of the pages with an ``article`` tag, of at most ``most_pages`` of them, chosen by a hash of the id.
+
+    Pages are counted where they lie; only the counts of tags and class names reach the Spark driver.  Pages without an id, and
+    null and empty ones, teach nothing; without marked pages general weights hold.
+    """
     marked = pages.where(F.col(html_col).rlike(r"(?i)<article\b")).select(id_col, F.lit(1).alias("marked"))
-    return fit_pages(r[0] for r in labelled_sample(pages.select(id_col, html_col), marked, id_col, "marked", most_pages).select(html_col).collect())
+    sample = labelled_sample(pages.select(id_col, html_col), marked, id_col, "marked", most_pages).select(html_col)
+
+    def counted(count: Callable[[Iterable[str]], tuple[Counter, Counter]]) -> tuple[Counter, Counter]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for side, names in enumerate(count(html.as_py() for batch in batches for html in batch.column(0) if html.is_valid)):
+                yield pa.RecordBatch.from_arrays([pa.array([side] * len(names), pa.int64()), pa.array(list(names), pa.string()),
+                                                  pa.array(list(names.values()), pa.int64())], ["side", "name", "n"])
+
+        found = Counter(), Counter()
+        for side, name, n in sample.mapInArrow(run, "side long, name string, n long").groupBy("side", "name").agg(F.sum("n")).collect():
+            found[side][name] = n
+        return found
+
+    parts = part_weights(*counted(count_parts))
+    return PageModel(tag_weights(*counted(lambda pages: count_tags(pages, parts))), parts)
 
 
 def main_text(model: PageModel, html_col: str) -> Column:
-    """The main text of each page; a null or empty page has an empty one."""
+    """The main text of each page; a null or empty page has an empty one, and repeated pages have the same."""
 
     @F.arrow_udf("string")
     def texts(pages: pa.Array) -> pa.Array:

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .shingles import column_bytes, word_hashes, word_spans
+from .shingles import EXACT, column_bytes, word_hashes, word_spans
 
 SCHEMA = ("id long, start long, length long, doc_tokens long, loss_tokens long, sequence_id long, "
           "offset long, ids binary")
@@ -49,10 +49,10 @@ class Limits:
 class WordEncoder:
     """Token ids of texts under a tokenizer that never joins text across white space.
 
-    Words are encoded once and kept, up to ``room`` words, by their hash.
+    Words are encoded once and kept by the hash of their exact bytes, up to ``room`` words and four times as many ids.
     """
 
-    def __init__(self, path: str, room: int = 1_000_000):
+    def __init__(self, path: str, room: int = 500_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -97,7 +97,7 @@ class WordEncoder:
         self.sizes = np.concatenate([self.sizes, sizes])[order]
         self.ids = np.concatenate([self.ids, flat])
 
-    def encode(self, column: pa.Array, piece: int = 1 << 22) -> Iterator[np.ndarray]:
+    def encode(self, column: pa.Array, piece: int = 1 << 20) -> Iterator[np.ndarray]:
         """The ids of each row; a null is an empty text."""
         data, rows = column_bytes(column)
         at = 0
@@ -107,12 +107,12 @@ class WordEncoder:
             at = to
 
     def _encode_rows(self, data: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
-        words, bounds = word_hashes(data, rows)
+        words, bounds = word_hashes(data, rows, EXACT)
         if not len(words):
             yield from (np.zeros(0, np.uint32) for _ in rows[1:])
             return
         distinct, first, which = np.unique(words, return_index=True, return_inverse=True)
-        if len(self.hashes) > self.room:
+        if len(self.hashes) > self.room or len(self.ids) > 4 * self.room:
             self._clear()
         new = ~np.isin(distinct, self.hashes, assume_unique=True)
         if new.any():

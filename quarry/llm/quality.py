@@ -66,6 +66,21 @@ class QualityModel:
         r = (w.reshape(-1, w.shape[2]) @ self.weights["filter"]).reshape(len(rows), -1, FILTERS).max(1) + self.weights["bias"]
         return np.maximum(np.maximum(r, 0) @ self.weights["dense"] + self.weights["shift"], 0)
 
+    def leading_chunks(self, data: np.ndarray) -> np.ndarray:
+        """The chunks of a text that hold the greatest value of some hidden unit."""
+        starts = chunk_starts(len(data))
+        if len(starts) <= HIDDEN:
+            return chunks(data, starts, np.full(len(starts), len(data)))
+        value, leader = np.full(HIDDEN, -1.0, np.float32), np.zeros(HIDDEN, np.int64)
+        for a in range(0, len(starts), GROUP):
+            part = starts[a:a + GROUP]
+            h = self.hidden(chunks(data, part, np.full(len(part), len(data))))
+            first = h.argmax(0)
+            most = h[first, np.arange(HIDDEN)]
+            leader, value = np.where(most > value, part[first], leader), np.maximum(most, value)
+        leader = np.unique(leader)
+        return chunks(data, leader, np.full(len(leader), len(data)))
+
     def scores(self, column: pa.Array) -> np.ndarray:
         """Probability of good quality for each text of a column; a null is an empty text."""
         data, rows = column_bytes(column)
@@ -112,12 +127,13 @@ class QualityModel:
                 "out": most.T @ d, "base": d.sum(keepdims=True)}
 
 
-def train(texts: list[bytes], labels: np.ndarray, epochs: int = 12, batch: int = 32, rate: float = 4e-3, most_chunks: int = 12,
+def train(texts: list[bytes], labels: np.ndarray, epochs: int = 12, batch: int = 32, rate: float = 4e-3,
           cropped: float = 0.2, seed: int = 11) -> QualityModel:
     """A network fitted to labelled texts, both labels weighing the same.
 
-    Each time a text is used, at most ``most_chunks`` of its chunks are drawn, so that long texts cost no more than short ones;
-    a share ``cropped`` of them is cut to a short passage.
+    A text's score depends only on the chunks that hold the greatest value of a hidden unit, so these alone carry
+    the gradient; they are found anew, among all chunks, each time the text is used.  A share ``cropped`` of the
+    texts is cut to a short passage each time.
     """
     random = np.random.default_rng(seed)
     model = QualityModel.start(seed)
@@ -135,11 +151,8 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 12, batch: int =
                     size = int(random.integers(16, CHUNK))
                     at = int(random.integers(0, max(1, len(data) - size)))
                     data = data[at:at + size]
-                starts = chunk_starts(len(data))
-                if len(starts) > most_chunks:
-                    starts = np.sort(random.choice(starts, most_chunks, replace=False))
-                rows.append(chunks(data, starts, np.full(len(starts), len(data))))
-                owner.append(np.full(len(starts), n))
+                rows.append(model.leading_chunks(data))
+                owner.append(np.full(len(rows[-1]), n))
             grads = model.gradients(np.concatenate(rows), np.concatenate(owner), labels[picked], weight[picked])
             step += 1
             now = rate * (1 - 0.95 * step / steps)
@@ -151,18 +164,14 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 12, batch: int =
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, per_label: int = 1200,
-                  most_bytes: int = 16384, **options) -> QualityModel:
+                  **options) -> QualityModel:
     """A network from labelled texts (label 1: good), at most ``per_label`` of each label.
 
-    Of a training text longer than ``most_bytes`` characters only the middle part
-    of that length is learned from; scoring always reads whole texts.  The seeded
-    sample is brought to the Spark driver, at most ``2 * per_label * most_bytes``
-    characters.  Without labels every text scores 0.5 or thereabouts.
+    The seeded sample is brought to the Spark driver with its whole texts.  A null text counts as an empty one, and
+    repeated rows are drawn each for itself.  Without labels every text scores 0.5 or thereabouts.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    middle = F.substring(text, F.greatest(F.lit(1), ((F.length(text) - most_bytes) / 2).cast("int")), F.lit(most_bytes))
     rows = (labelled_sample(docs.select(id_col, text_col), labels, id_col, label_col, per_label)
-            .select(id_col, middle.alias("text"), F.col("label").cast("int").alias("label")).collect())
+            .select(id_col, F.coalesce(text_col, F.lit("")).alias("text"), F.col("label").cast("int").alias("label")).collect())
     rows.sort(key=lambda r: (r[0], r["text"]))
     return train([r["text"].encode() for r in rows], np.array([r["label"] for r in rows]), **options)
 

@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .mixing import keep
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, label_col: str, per_label: int,
                     seed: int = 5) -> DataFrame:
-    """``docs`` with their label, at most ``per_label`` of each; the seeded choice does not depend on partitions.
+    """``docs`` with their ``label``, at most ``per_label`` of each; the seeded choice does not depend on partitions.
 
-    Only the ids are chosen and sent to the workers, so the documents are read where they lie.
+    Rows are drawn by a hash.  Each label's count sets a bar that about twice as
+    many rows pass as are wanted, so only those are put in order, however
+    frequent the label is.  Rows with a null id or label are never drawn; an id
+    that has several labels or rows is drawn with each of them.
     """
-    draw = F.xxhash64(F.lit(seed), "id")
-    chosen = (labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where("id IS NOT NULL AND label IS NOT NULL")
-              .withColumn("part", F.pmod(draw, F.lit(64))))
-    for groups in (("label", "part"), ("label",)):  # a frequent label is thinned out by many tasks first
-        first = Window.partitionBy(*groups).orderBy(draw, "id")
-        chosen = chosen.withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_label)
-    chosen = chosen.drop("place", "part")
-    return docs.join(F.broadcast(chosen), docs[id_col] == chosen["id"]).drop("id")
+    rows = (labels.select(F.col(id_col).alias("drawn_id"), F.col(label_col).alias("label")).where("drawn_id IS NOT NULL AND label IS NOT NULL")
+            .withColumn("draw", F.xxhash64(F.lit(seed), "drawn_id")))
+    bars = rows.groupBy("label").agg((-(2.0**63) + 2.0**64 * (2 * per_label + 50) / F.count(F.lit(1))).alias("bar"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "drawn_id"))
+    chosen = rows.join(bars, "label").where(F.col("draw") <= F.col("bar")).withColumn("place", place).where(F.col("place") <= per_label)
+    chosen = keep(chosen.select("drawn_id", "label"), "drawn")
+    return docs.alias("docs").join(chosen.alias("drawn"), F.col(f"docs.{id_col}") == F.col("drawn.drawn_id")).select("docs.*", "drawn.label")

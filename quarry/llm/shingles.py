@@ -3,7 +3,7 @@
 A word is a run of characters other than space, tab, line feed, vertical tab,
 form feed and carriage return; A-Z count as a-z.  Every document's words are
 hashed to 64 bits in one pass over the column's UTF-8 bytes, without making a
-Python object for each word.
+Python object for each word.  Every place in a word has a multiplier of its own.
 """
 
 from __future__ import annotations
@@ -18,16 +18,17 @@ _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[_SPACES] = True
 
 
-def _byte_values() -> np.ndarray:
-    values = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    values[65:91] = values[97:123]
-    values[_SPACES] = 0
-    return values
+def _odd(seed: int, n: int) -> np.ndarray:
+    return np.random.default_rng(seed).integers(1, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-_VALUES = _byte_values()
-_POWERS = np.multiply.accumulate(np.full(4096, 0x9E3779B97F4A7C15, np.uint64))
-_PLACES = np.random.default_rng(7).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Values of bytes; in ``FOLDED`` A-Z count as a-z.
+EXACT = _odd(20240229, 256)
+EXACT[_SPACES] = 0
+FOLDED = EXACT.copy()
+FOLDED[65:91] = FOLDED[97:123]
+_FACTORS = _odd(11, 4096)
+_PLACES = _odd(7, 64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -60,15 +61,15 @@ def word_spans(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts, np.searchsorted(starts, rows)
 
 
-def word_hashes(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, rows: np.ndarray, values: np.ndarray = FOLDED) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and for each row the index of its first word, plus the end."""
     starts, bounds = word_spans(data, rows)
     if not len(starts):
         return np.zeros(0, np.uint64), bounds
     lengths = np.diff(starts, append=len(data))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    # Words of over 4,096 bytes reuse the powers, turned by how often they have wrapped.
-    values = _VALUES[data[starts[0]:]] * _POWERS[place & 4095]
+    # Words of over 4,096 bytes reuse the factors, turned by how often they have wrapped.
+    values = values[data[starts[0]:]] * _FACTORS[place & 4095]
     if lengths.max() > 4096:
         values ^= np.where(values != 0, (place >> 12).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93), np.uint64(0))
     return mix(np.add.reduceat(values, starts - starts[0])), bounds
@@ -96,7 +97,7 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int = SHINGLE_WO
     return out
 
 
-def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS, piece: int = 1 << 23) -> list[np.ndarray]:
+def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS, piece: int = 1 << 20) -> list[np.ndarray]:
     """``shingle_hashes`` of a whole column, worked off in pieces of about ``piece`` bytes."""
     data, rows = column_bytes(column)
     out: list[np.ndarray] = []

@@ -32,7 +32,7 @@ LOOKALIKES = {
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pond scum", "idiot proof", "sore loser rule")
 FOLD = str.maketrans(LOOKALIKES | {chr(0xFF21 + i): chr(97 + i) for i in range(26)} | {chr(0xFF41 + i): chr(97 + i) for i in range(26)})
 GAPS = re.compile(r"[\W_]+")
-SHORTEST, LONGEST = 4, 14
+SHORTEST, LONGEST = 4, 14  # letters of word beginnings; shorter words count whole, with the space behind them
 BASE_WORDS = 20.0
 
 
@@ -108,6 +108,7 @@ def term_counts(sample: DataFrame, text_col: str) -> DataFrame:
             for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
                 distinct = set(fold(text.as_py() or "").split())
                 terms = [w[:n] for w in distinct for n in (0, *range(SHORTEST, min(len(w), LONGEST) + 1))]
+                terms += [f"{w} " for w in distinct if len(w) < SHORTEST]
                 words[label].update(terms)
                 if label:
                     texts.update(set(terms))
@@ -120,7 +121,7 @@ def term_counts(sample: DataFrame, text_col: str) -> DataFrame:
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, per_label: int = 3000,
-                  evidence: float = 25.0, most_terms: int = 5000, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
+                  evidence: float = 25.0, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
     """A lexicon from labelled texts (label 1: toxic), at most ``per_label`` of each label.
 
     A term enters if its share among the words of toxic texts exceeds that in
@@ -142,7 +143,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str
         counts.where("term <> ''")
         .withColumn("weight", F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("clean") + 0.5) / clean))
         .where((F.col("weight") > 2) & (2 * (surprise(F.col("toxic"), both * share) + surprise(F.col("clean"), both * (1 - share))) >= evidence))
-        .orderBy(F.desc("toxic"), "term").limit(most_terms).collect()
+        .collect()
     )
     longer = Counter()
     for r in strong:

@@ -7,16 +7,18 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from quarry.llm import queries
+from quarry.llm import packing, queries
 from quarry.llm.fingerprints import from_text, fingerprints, merge, resemblance, sketch
 from quarry.llm.languages import identify, learn_languages
 from quarry.llm.mixing import mix_sources
 from quarry.llm.near_copies import near_copies
 from quarry.llm.packing import Limits, pack_examples, pack_texts
 from quarry.llm.quality import learn_quality, quality
+from quarry.llm.samples import labelled_sample
 from quarry.llm.toxicity import Lexicon, density, learn_lexicon, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -261,3 +263,36 @@ def test_scores_of_odd_rows(spark):
     nothing = docs.limit(0)
     assert learn_languages(nothing, "doc_id", "text", "lang").names == ()
     assert docs.select(quality(learn_quality(nothing, labels, "doc_id", "text", "quality"), "text")).count() == 10
+
+
+def test_token_ids_do_not_depend_on_what_came_before():
+    """Special tokens count in their exact case only, and words that differ in few letters have ids of their own."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    special = next(t.content for t in Tokenizer.from_file(path).get_added_tokens_decoder().values())
+    swap = str.maketrans("ab", "ba")
+    odd = "a"
+    while len(odd) < 2048:
+        odd += odd.translate(swap)
+    texts = [special, special.upper(), f"x {special.title()} x", special.lower(), odd, odd.translate(swap), "Word word WORD"]
+    plain = Tokenizer.from_file(path)
+    for order in (texts, texts[::-1]):
+        found = packing.WordEncoder(path).encode(pa.array(order))
+        assert [f.tolist() for f in found] == [plain.encode(t, add_special_tokens=False).ids for t in order]
+
+
+def test_sampled_labels_may_sit_beside_any_columns(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "x", 0) for i in range(400)], "id long, text string, drawn_id string, place long")
+    labels = spark.createDataFrame([(i, i % 2 if i % 7 else None) for i in range(400)] + [(None, 1)], "id long, good long")
+    sample = labelled_sample(docs, labels, "id", "good", 30).collect()
+    assert len(sample) == 60 and all(r.label == r.id % 2 and r.drawn_id == "x" for r in sample)
+
+
+def test_terms_of_three_letters_are_learned_as_whole_words(spark):
+    rows = [(i, f"river stone bab number{i} cloud" if i % 2 else f"river stone number{i} babble cloud") for i in range(200)]
+    docs = spark.createDataFrame(rows, "id long, text string")
+    lexicon = learn_lexicon(docs, docs.selectExpr("id", "id % 2 AS toxic"), "id", "text", "toxic")
+    assert set(lexicon.weights) == {"bab "}
+    found = {r.id: r.s for r in docs.select("id", toxicity(lexicon, "text").alias("s")).collect()}
+    assert all((s >= 0.5) == bool(i % 2) for i, s in found.items())

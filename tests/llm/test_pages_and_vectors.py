@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 
 import numpy as np
 import pandas as pd
@@ -120,3 +121,30 @@ def test_neighbours_of_odd_vectors(spark):
     got = nearest_neighbours(table, "vec_id", "embedding", F.col("vec_id") % 5 == 0).orderBy("query_id", "rank").collect()
     assert [(r[0], r[1], r[2]) for r in got] == [(0, 1, 2), (0, 2, 3), (0, 3, 4)]
     assert nearest_neighbours(table.limit(0), "vec_id", "embedding", F.lit(True)).count() == 0
+
+
+LEARNED = fit_pages(["<html><body><nav><a href='/'>Home</a></nav><div class='ad'>Buy</div><article><h1>Rain</h1><p>It rained for three days.</p>"
+                     "</article><footer>By us</footer></body></html>"] * 20)
+
+
+@pytest.mark.parametrize("model", [PageModel(), LEARNED])
+@pytest.mark.parametrize("page", [
+    "<body><p title=it's>{}</p></body>",
+    "<body><a title='a > b' href=\"x>y\"></a><p data-class=\"ad\">{}</p></body>",
+    '<body><article class="related-events"><p>{}</p></article></body>',
+    "<body><header>Daily Paper Home News</header><article><p>{}</p></article></body>",
+    '<body><div class="header">Daily Paper</div><div class="alert">Offices are closed</div><article><p>{}</p></article></body>',
+])
+def test_main_text_reads_attributes_and_weighs_names(model, page):
+    """Pages made up for the test."""
+    text = "It rained for three days and nobody minded at all."
+    assert model.main_text(page.format(text)) == text
+
+
+@pytest.mark.parametrize("page", ["<a " * 300_000, "<div>" * 200_000, "<div class='a b'>" * 60_000 + "</p>" * 60_000, "<a b=\"" * 150_000, "<!" * 400_000,
+                                  "<i x='" * 150_000, "</div>" * 150_000, "<p" * 400_000])
+def test_main_text_takes_time_in_proportion_to_the_page(page):
+    begin = time.process_time()
+    PageModel().main_text(page)
+    fit_pages([page])
+    assert time.process_time() - begin < 10
