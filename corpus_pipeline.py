@@ -20,7 +20,7 @@ from quarry.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the lexicon learned from ``labels`` does not call toxic."""
+    """Documents that the lexicon learned from ``labels`` does not call toxic; null and empty texts stay, repeated rows share one fate."""
     lexicon = learn_lexicon(docs, read_table(spark, folder, "labels"), "doc_id", "text", "toxic")
     return docs.where(toxicity(lexicon, "text") < 0.5)
 
@@ -31,20 +31,22 @@ def drop_undetermined_languages(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: the one that names it, once if its row is repeated."""
-    groups = near_copies(docs, "doc_id", "text").where(F.col("doc_id").isNull() | (F.col("doc_id") == F.col("component_id")))
-    kept = keep(groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")), "kept")
-    left = docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """One document of each group of near copies, once if its row is repeated.
+
+    Documents are told apart by a hash of id and text, so null and shared ids do no harm.
+    """
+    groups = near_copies(docs.select(F.xxhash64("doc_id", "text").alias("key"), "text"), "key", "text").where("key = component_id")
+    kept = keep(groups.groupBy("key").agg(F.count(F.lit(1)).alias("rows")), "kept")
+    left = docs.alias("docs").join(kept.alias("kept"), F.xxhash64("docs.doc_id", "docs.text") == F.col("kept.key"), "left_semi")
     return left if kept.where("rows > 1").isEmpty() else left.dropDuplicates(["doc_id", "text"])
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents of the mixture, each as often as it is taken."""
+    """Documents of the mixture, each as often as it is taken; rows that share an id are taken alike."""
     taken = (mix_sources(docs, "doc_id", "text", "source", SOURCE_WEIGHTS)
              .groupBy("doc_id").agg(F.max("repeats").cast("int").alias("repeats")).where("repeats > 0"))
-    taken = taken.withColumnRenamed("doc_id", "taken_id")
-    return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"]))
-            .withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats"))).select(*docs.columns))
+    rows = docs.alias("docs").join(taken.alias("taken"), F.col("docs.doc_id").eqNullSafe(F.col("taken.doc_id")))
+    return rows.select(F.explode(F.array_repeat(F.struct("docs.*"), F.col("taken.repeats"))).alias("row")).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
