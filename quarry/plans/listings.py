@@ -20,6 +20,7 @@ from ..operators import profiling as P
 from ..operators import quantiles as Q
 from ..operators import stats as S
 from ..session import scratch_path
+from ..sources.delimited import read_export, write_export
 from ..sources.tables import read_table, row_count_at_most
 
 ID_COLUMNS = ("listing_id", "host_id")
@@ -132,18 +133,6 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
     df.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: str | None = None, sep: str = ",",
-                   multiline: bool = False) -> DataFrame:
-    reader = spark.read.option("header", True).option("sep", sep).option("escape", '"')
-    if multiline:
-        reader = reader.option("multiLine", True)
-    if schema:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
-
-
 def listings_clean_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Clean the listings and save them as delimited text; returns the table."""
     table = clean_table(listings(spark, folder))
@@ -483,10 +472,11 @@ def association_matrix(df: DataFrame, nominal: list[str], numeric: list[str]) ->
 
 
 def strong_association_pairs(df: DataFrame, nominal: list[str], numeric: list[str],
-                             threshold: float = 0.85) -> DataFrame:
+                             threshold: float = 0.85, perfect: bool = False) -> DataFrame:
+    """Pairs associated above ``threshold``; exact ones (1.0) only if ``perfect``.  Missing values count as 0."""
     filled = df.fillna(0, subset=numeric).fillna("0", subset=nominal)
     m = association_matrix(filled, nominal, numeric)
-    return (m.where((F.col("association") > threshold) & (F.col("association") != 1.0))
+    return (m.where((F.col("association") > threshold) & (F.lit(perfect) | (F.col("association") != 1.0)))
             .select("col_a", "col_b", "association", F.col("col_b").alias("dropped")))
 
 
@@ -496,6 +486,43 @@ def strong_associations(spark: SparkSession, folder: str, threshold: float = 0.8
     return strong_association_pairs(df, NOMINAL, P.numeric_columns(df, ID_COLUMNS), threshold)
 
 
+def reduce_columns(train: DataFrame, test: DataFrame, out: str, nominal: list[str], protected: tuple[str, ...], sparse: float = 0.5,
+                   threshold: float = 0.85) -> tuple[DataFrame, DataFrame]:
+    """Both sides without columns that are sparse, constant or redundant on training rows, as saved under ``out``.
+
+    Sparse and constant columns go first; of every strongly associated pair
+    among the others the later column goes.  ``train`` and ``test`` are
+    saved as delimited text and read back, the pairs as the table ``pairs``.
+    """
+    screened = {r["column_name"] for r in P.feature_screening(train, sparse).collect()} - {*protected}
+    left = [c for c in train.columns if c not in screened]
+    numeric = [c for c in P.numeric_columns(train, ID_COLUMNS) if c in left]
+    place = os.path.join(out, "pairs")
+    strong_association_pairs(train.select(left), [c for c in nominal if c in left], numeric, threshold, perfect=True).coalesce(1).write.parquet(place)
+    redundant = {r["dropped"] for r in train.sparkSession.read.parquet(place).collect()} - {*protected}
+    kept = [c for c in left if c not in redundant]
+    sides = []
+    for name, side in (("train", train), ("test", test)):
+        side = side.select(kept)
+        write_export(side, os.path.join(out, name))
+        sides.append(read_export(train.sparkSession, os.path.join(out, name), side.schema))
+    return sides[0], sides[1]
+
+
+def listings_reduced_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Columns of the reduced training and test tables, with how many values each holds."""
+    df = listings(spark, folder)
+    training = F.coalesce(F.pmod("listing_id", F.lit(5)) != 0, F.lit(False))
+    sides = reduce_columns(df.where(training), df.where(~training), out or scratch_path(spark, "listings-reduced"), NOMINAL, (*ID_COLUMNS, "price"))
+    profiles = []
+    for name, side in zip(("train", "test"), sides):
+        counts = side.agg(F.count(F.lit(1)).alias("n"), *(F.count_if(~P.is_missing(side, c)).alias(f"c{i}") for i, c in enumerate(side.columns)))
+        lines = F.array(*(F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"), F.col("n").alias("row_count"), F.col(f"c{i}").alias("filled"))
+                          for i, c in enumerate(side.columns)))
+        profiles.append(counts.select(F.lit(name).alias("split"), F.explode(lines).alias("line")).select("split", "line.*"))
+    return profiles[0].unionByName(profiles[1])
+
+
 # ---------------------------------------------------------------- group tests
 
 def _anova_rows(df: DataFrame, col: str, by: str) -> list[tuple]:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
 from ..operators import linear as L
+from ..operators import margin as M
 from ..sources.tables import row_count_at_most
 from . import listings as LS
 
@@ -93,14 +94,15 @@ def _impute(df: DataFrame, modes: dict) -> DataFrame:
                      *[F.coalesce(F.col(c).cast("double"), F.lit(modes[c])).alias(c) for c in FEATURES])
 
 
-def apply_features(df: DataFrame, fitted: dict) -> DataFrame:
+def apply_features(df: DataFrame, fitted: dict, *kept: str) -> DataFrame:
+    """Coded, imputed and standardised features of each row, and the columns ``kept``."""
     filled = _impute(_code(df, fitted["levels"]), fitted["modes"])
     zs = []
     for c in FEATURES:
         sd = fitted["sd"][c]
         z = (F.col(c) - F.lit(fitted["mean"][c])) / F.lit(sd) if sd else F.lit(0.0)
         zs.append(z)
-    return filled.select("listing_id", "split", F.array(*zs).alias("features"), F.col("price").alias("label"))
+    return filled.select("listing_id", "split", F.array(*zs).alias("features"), F.col("price").alias("label"), *kept)
 
 
 def model_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,6 +313,34 @@ def price_depth_grid_search(spark: SparkSession, folder: str, folds: int = 5) ->
 
 # ---------------------------------------------------------------- room-type classifier
 
+def room_type_random_search(spark: SparkSession, folder: str, draws: int = 20, folds: int = 10, seed: int = SEED) -> DataFrame:
+    """Penalties of a linear support-vector classifier of room type, drawn at random and scored by cross-validation.
+
+    Penalties come from an exponential distribution of scale one.  All draws,
+    folds and classes are trained together.  Training rows without a room type take no part; test rows without one count as wrong.
+    """
+    rows = model_rows(spark, folder).withColumn("actual", F.col("room_type")).cache()
+    fitted = fit_features(_training(rows))
+    known = fitted["levels"]["room_type"]
+    code = F.array_position(F.array(*map(F.lit, known)), F.col("actual")) - 1
+    data = apply_features(rows, fitted, "actual").select(
+        "split", F.slice("features", 2, len(FEATURES) - 1).alias("features"), F.coalesce(code, F.lit(-1)).cast("double").alias("label"),
+        F.pmod(F.xxhash64(F.lit(seed), "listing_id"), F.lit(folds)).alias("fold")).persist()
+    train = _training(data).where("label >= 0").drop("split")
+    penalties = [float(p) for p in np.random.default_rng(seed).exponential(1.0, draws)]
+    models = M.fit_margins(train, len(FEATURES) - 1, len(known), penalties, folds)
+    accuracy = M.fold_accuracy(train, models)
+    best = max(range(draws), key=lambda i: (accuracy.get(penalties[i], 0.0), -i))
+    refit = np.flatnonzero((models.fold == M.ALL) & (models.penalty == penalties[best]))
+    margins = F.array(*(sum((F.col("features")[i] * float(w) for i, w in enumerate(models.weights[:-1, j])), F.lit(float(models.weights[-1, j]))) for j in refit))
+    right = F.array_position(margins, F.array_max(margins)) - 1 == F.col("label")
+    test = data.where("split = 'test'").agg(F.avg(right.cast("double"))).first()[0]
+    data.unpersist()
+    rows.unpersist()
+    return spark.createDataFrame([(i + 1, p, accuracy.get(p), i == best, test if i == best else None) for i, p in enumerate(penalties)],
+                                 "draw int, reg_param double, mean_cv_accuracy double, chosen boolean, test_accuracy double")
+
+
 def room_type_linear_svm(spark: SparkSession, folder: str) -> DataFrame:
     """One-against-rest linear SVMs predicting room type from the other features."""
     rows = model_rows(spark, folder).cache()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import text as X
 from ..operators import text as TX
 from ..session import scratch_path
+from ..sources.json_lines import Field, read_json_lines
 from ..sources.tables import read_table
 
 SENTIMENT_AT = 4.0
@@ -21,6 +22,25 @@ SAMPLE_PER_RATING = 1000
 SEED = 42
 
 
+#: Fields of a crawled review, and the columns that they become.
+CRAWL_FIELDS = [
+    Field("reviewerID", "reviewer_code", "string"), Field("productID", "product_code", "string"), Field("reviewerName", "reviewer_name", "string"),
+    Field("helpful", "helpful", "array<int>"), Field("reviewText", "review_text", "string"), Field("overall", "overall", "double"),
+    Field("summary", "summary", "string"), Field("unixReviewTime", "unix_review_time", "bigint"), Field("reviewTime", "review_time", "string")]
+
+
+def load_crawl(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    """Typed reviews of all sound lines of crawled JSON-lines files; the others are saved with a reason under ``quarantine``."""
+    rows, unfit = read_json_lines(spark, path, CRAWL_FIELDS)
+    unfit.write.parquet(quarantine or scratch_path(spark, "review-crawl-quarantine"))
+    return rows
+
+
+def crawl_word_families(crawled: DataFrame) -> DataFrame:
+    """Word families of crawled reviews (review_text): stop words stay in, repeated reviews count again."""
+    return TX.word_families(crawled.select(X.split_tokens(X.clean_review(F.col("review_text"))).alias("tokens")), "tokens")
+
+
 def default_stopwords() -> list[str]:
     """Spark's built-in English stop-word list."""
     return StopWordsRemover.loadDefaultStopWords("english")

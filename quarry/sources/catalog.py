@@ -52,6 +52,12 @@ def replace_partitions(df: DataFrame, root: str, name: str, partition_cols: list
      .parquet(table_location(root, name)))
 
 
+def keep_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new place and read it back, so that later steps don't repeat its work."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_catalog_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table as published, without the column that only says which run wrote a row."""
     return spark.read.parquet(table_location(root, name)).drop("run_hour")

@@ -3,7 +3,9 @@
 import datetime as dt
 import os
 
+from quarry.operators import usage as operators
 from quarry.plans import reviews, usage
+from quarry.sources import catalog
 from quarry.sources.tables import read_table
 
 
@@ -34,3 +36,29 @@ def test_every_record_is_an_event_or_in_quarantine(spark, data_dir):
     assert not {(r[0], r[1]) for r in bad} & {(r[0], r[1]) for r in good}
     fields = ("timestamp", "id", "antenna_id", "bytes", "app")
     assert {r["reason"] for r in bad} <= {"malformed", *(f"{kind} {f}" for kind in ("missing", "type") for f in fields)}
+
+
+def test_a_rerun_leaves_the_tables_of_one_run_each(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    at = dt.datetime(2024, 2, 28, 13)
+    again = usage.hourly_usage_rerun(spark, folder, at, str(tmp_path / "again")).collect()
+    users = spark.read.parquet(os.path.join(folder, "user_metadata.parquet"))
+    for hour in (at, at + dt.timedelta(hours=1)):
+        usage.run_hourly(spark, os.path.join(folder, "usage_archive.parquet"), users, str(tmp_path / "once"), hour, raw_out=str(tmp_path / "once" / "raw"))
+    once = catalog.read_catalog_table(spark, str(tmp_path / "once"), "bytes_hourly").collect()
+    totals = [(r.timestamp, r.ID, r.type, r.value) for r in again if r.table_name == "bytes_hourly"]
+    assert sorted(totals, key=str) == sorted(((r.timestamp, r.id, r.type, r.value) for r in once), key=str)
+    raw = [spark.read.parquet(str(tmp_path / run / "raw" / "archive")).count() for run in ("again", "once")]
+    assert raw[0] == raw[1] > 0
+
+
+def test_all_hours_at_once_equal_the_hourly_reports(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    users = spark.read.parquet(os.path.join(folder, "user_metadata.parquet"))
+    archive = spark.read.parquet(os.path.join(folder, "usage_archive.parquet")).drop("year", "month", "day", "hour")
+    operators.time_parts(archive).write.partitionBy("year", "month", "day", "hour").parquet(str(tmp_path / "archive"))
+    breaches = usage.run_archive(spark, str(tmp_path / "archive"), users, str(tmp_path / "tables"))
+    wanted = operators.quota_breaches(operators.time_parts(archive), users)
+    assert sorted(map(tuple, breaches.collect()), key=str) == sorted(map(tuple, wanted.select(breaches.columns).collect()), key=str)
+    stored = catalog.read_catalog_table(spark, str(tmp_path / "tables"), "bytes_hourly")
+    assert stored.count() == operators.hourly_by_antenna(operators.time_parts(archive), users).count() + operators.hourly_by_email(operators.time_parts(archive), users).count()
