@@ -30,7 +30,12 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     return _exists(spark, table_location(root, name))
 
 
-def create_if_absent(spark: SparkSession, root: str, name: str, schema: T.StructType) -> bool:
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has been finished."""
+    return _exists(spark, os.path.join(path, "_SUCCESS"))
+
+
+def create_if_absent(spark: SparkSession, root: str, name: str, schema: T.StructType | str) -> bool:
     """Create an empty table with ``schema`` unless one exists; True if created."""
     path = table_location(root, name)
     if _exists(spark, path):

@@ -1,18 +1,19 @@
 """The streaming usage job: parse, enrich, 90-second totals and the raw archive.
 
-Three streaming queries share one source definition, each with its own checkpoint:
+Queries share one source definition, each with its own checkpoint:
 
-* byte totals per user, antenna and app, with a 15-second watermark;
+* arrivals: events of known users, parted into those in time and those late;
 * the archive of every parsed event (not enriched) as Parquet partitioned by
   year, month, day and hour;
 * the quarantine of invalid records.
 
-Lateness is decided record by record, in order of arrival, so the totals do
-not depend on how many records a micro-batch holds.  Spark's own watermark
-moves once per micro-batch and cannot do that.  Each micro-batch therefore
-leaves its open windows and the greatest event time so far in tables keyed by
-batch id, and the next one starts from them.  A retried micro-batch replaces
-what it wrote before; a restart resumes from the checkpoint.
+A further query totals the events in time per user, antenna and app, in Spark's
+event-time windows with a 15-second watermark.
+
+Lateness is decided record by record, in order of arrival, so it does not depend
+on how many records a micro-batch holds.  Spark's own watermark moves once per
+micro-batch and is therefore never ahead: it drops no event that was in time.
+A retried micro-batch keeps what it wrote before; a restart resumes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -31,58 +32,65 @@ from ..sources.broker import parse_records
 
 TOTALS = {"id": "TotalById", "antenna_id": "TotalByAntenna_id", "app": "TotalByApp"}
 TOTALS_SCHEMA = "timestamp timestamp, value bigint, ID string, type string"
+EVENT_SCHEMA = "timestamp timestamp, value bigint, id string, antenna_id string, app string"
 LATE_SCHEMA = "partition int, offset bigint, timestamp timestamp, id string, watermark timestamp"
+WINDOW_SECONDS, DELAY_SECONDS = 90, 15
 
 
-def totals_writer(users: DataFrame, root: str, window_seconds: int = 90,
-                  delay_seconds: int = 15) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that keeps the tables ``metrics``, ``late``, ``open`` and ``reached`` under ``root``.
+def arrivals_writer(users: DataFrame, root: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that parts events into the tables ``on_time`` and ``late`` under ``root``.
 
-    ``metrics`` gets each window once, when the watermark reaches its end;
-    ``late`` the events that arrive after that.
+    An event is late if its window ended before the watermark that it met.  The
+    greatest event time so far passes from one micro-batch to the next in the table ``reached``.
     """
     known = U.user_rows_per_id(users)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         place = lambda table, n: os.path.join(root, table, f"batch_id={n}")
-        save = lambda df, table: df.write.mode("overwrite").parquet(place(table, batch_id))
-        before = spark.createDataFrame([], TOTALS_SCHEMA)
-        reached = None
-        if batch_id > 0:
-            before = spark.read.schema(TOTALS_SCHEMA).parquet(place("open", batch_id - 1))
-            reached = spark.read.schema("micros bigint").parquet(place("reached", batch_id - 1)).first()["micros"]
 
+        def save(df: DataFrame, table: str) -> None:
+            if not catalog.is_complete(spark, place(table, batch_id)):
+                df.write.mode("overwrite").parquet(place(table, batch_id))
+
+        reached = spark.read.schema("micros bigint").parquet(place("reached", batch_id - 1)).first()["micros"] if batch_id > 0 else None
         events = batch.join(known, "id").persist()
         try:
-            start = U.window_start(F.col("timestamp"), window_seconds)
-            marked = U.arrival_watermarks(events, delay_seconds, reached)
-            late = F.coalesce(start + U.seconds(window_seconds) <= F.col("watermark"), F.lit(False))
-            save(marked.where(late).select("partition", "offset", "timestamp", "id", "watermark").distinct(), "late")
-
-            keys = F.explode(F.array(*[F.struct(F.col(key).alias("ID"), F.lit(name).alias("type")) for key, name in TOTALS.items()]))
-            added = (marked.where(~late).select(start.alias("timestamp"), (F.col("bytes") * F.col("user_rows")).alias("value"), keys.alias("key"))
-                     .select("timestamp", "value", "key.*"))
-            totals = (before.unionByName(added).groupBy("timestamp", "ID", "type").agg(F.sum("value").alias("value"))
-                      .select(*U.TOTAL_COLUMNS))
+            marked = U.arrival_watermarks(events, DELAY_SECONDS, reached)
+            late = F.coalesce(U.window_start(F.col("timestamp"), WINDOW_SECONDS) + U.seconds(WINDOW_SECONDS) <= F.col("watermark"), F.lit(False))
             newest = events.agg(F.max(F.unix_micros("timestamp")).alias("micros")).first()["micros"]
-            reached = max((m for m in (reached, newest) if m is not None), default=None)
-            closed = F.coalesce(F.unix_micros("timestamp") + (window_seconds + delay_seconds) * 1_000_000 <= F.lit(reached).cast("long"),
-                                F.lit(False))
-            save(totals.where(closed), "metrics")
-            save(totals.where(~closed), "open")
-            save(spark.createDataFrame([(reached,)], "micros bigint"), "reached")
+            save(spark.createDataFrame([(max((m for m in (reached, newest) if m is not None), default=None),)], "micros bigint"), "reached")
+            save(marked.where(late).select("partition", "offset", "timestamp", "id", "watermark").distinct(), "late")
+            save(marked.where(~late).select("timestamp", (F.col("bytes") * F.col("user_rows")).alias("value"), "id", "antenna_id", "app"), "on_time")
         finally:
             events.unpersist()
 
     return write
 
 
+def window_totals(events: DataFrame) -> DataFrame:
+    """Bytes per window and user, antenna or app, of a stream of events in time; each window comes once, after its end."""
+    keys = F.explode(F.array(*[F.struct(F.col(key).alias("ID"), F.lit(name).alias("type")) for key, name in TOTALS.items()]))
+    return (events.withWatermark("timestamp", f"{DELAY_SECONDS} seconds").select("timestamp", "value", keys.alias("key"))
+            .groupBy(F.window("timestamp", f"{WINDOW_SECONDS} seconds").alias("window"), "key").agg(F.sum("value").alias("value"))
+            .select(F.col("window.start").alias("timestamp"), "value", "key.ID", "key.type"))
+
+
+def start_totals(spark: SparkSession, totals_path: str, checkpoint_root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start the query that totals the events in time under ``totals_path`` into its table ``metrics``."""
+    use_utc(spark)
+    catalog.create_if_absent(spark, totals_path, "on_time", EVENT_SCHEMA)
+    events = spark.readStream.schema(EVENT_SCHEMA).option("recursiveFileLookup", True).parquet(catalog.table_location(totals_path, "on_time"))
+    return (window_totals(events).writeStream.outputMode("append").queryName("totals").trigger(**trigger or {"availableNow": True})
+            .option("checkpointLocation", os.path.join(checkpoint_root, "totals")).format("parquet")
+            .start(catalog.table_location(totals_path, "metrics")))
+
+
 def start_usage_job(spark: SparkSession, records: DataFrame, users: DataFrame, totals_path: str,
                     archive_path: str, quarantine_path: str, checkpoint_root: str,
                     trigger: dict | None = None,
-                    parts: tuple[str, ...] = ("totals", "archive", "quarantine")) -> list[StreamingQuery]:
-    """Start the totals, archive and quarantine queries; returns their handles.
+                    parts: tuple[str, ...] = ("arrivals", "archive", "quarantine")) -> list[StreamingQuery]:
+    """Start the arrivals, archive and quarantine queries; returns their handles.
 
     ``records`` is a streaming frame with the broker's columns (a Kafka source
     or landed record files), which delivers older arrivals in earlier
@@ -97,10 +105,9 @@ def start_usage_job(spark: SparkSession, records: DataFrame, users: DataFrame, t
                 .option("checkpointLocation", os.path.join(checkpoint_root, name)))
 
     handles = []
-    if "totals" in parts:
-        for name, schema in (("metrics", TOTALS_SCHEMA), ("late", LATE_SCHEMA)):
-            catalog.create_if_absent(spark, totals_path, name, schema)
-        handles.append(stream(events, "totals").foreachBatch(totals_writer(users, totals_path)).start())
+    if "arrivals" in parts:
+        catalog.create_if_absent(spark, totals_path, "late", LATE_SCHEMA)
+        handles.append(stream(events, "arrivals").foreachBatch(arrivals_writer(users, totals_path)).start())
     if "archive" in parts:
         archive = U.time_parts(events.drop("partition", "offset", "arrival"))
         handles.append(stream(archive, "archive").format("parquet").partitionBy(*U.PARTITION_COLUMNS).start(archive_path))
@@ -119,7 +126,7 @@ def drain(handles: list[StreamingQuery]) -> None:
 
 def metrics_table(spark: SparkSession, totals_path: str) -> DataFrame:
     """The totals (timestamp, value, ID, type) of all windows that have closed."""
-    return spark.read.parquet(catalog.table_location(totals_path, "metrics")).select(*U.TOTAL_COLUMNS)
+    return spark.read.schema(TOTALS_SCHEMA).parquet(catalog.table_location(totals_path, "metrics")).select(*U.TOTAL_COLUMNS)
 
 
 def late_events(spark: SparkSession, totals_path: str) -> DataFrame:

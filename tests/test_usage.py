@@ -66,11 +66,12 @@ def _totals_by_user(spark, path):
 def test_totals_do_not_depend_on_the_micro_batches(spark, tmp_path, per_batch):
     use_utc(spark)
     events, _ = parse_records(_records(spark, SECONDS))
-    write = J.totals_writer(_users(spark), str(tmp_path))
+    write = J.arrivals_writer(_users(spark), str(tmp_path))
     for n, at in enumerate(range(0, len(SECONDS), per_batch)):
         batch = events.where(F.col("offset").between(at, at + per_batch - 1))
         write(batch, n)
         write(batch, n)  # a retried micro-batch writes once
+        J.drain([J.start_totals(spark, str(tmp_path), str(tmp_path / "checkpoints"))])
     assert _totals_by_user(spark, str(tmp_path)) == {0.0: 3, 90.0: 2}
     assert [(r["offset"], r["timestamp"].timestamp(), r["watermark"].timestamp())
             for r in J.late_events(spark, str(tmp_path)).collect()] == [(6, 20.0, 285.0)]
@@ -83,6 +84,7 @@ def test_job_resumes_where_it_stopped(spark, tmp_path):
         if arrived is not None:
             arrived.write.mode("append").parquet(landing)
         J.drain(J.start_usage_job(spark, read_record_files(spark, landing), _users(spark), *paths))
+        J.drain([J.start_totals(spark, paths[0], paths[3])])
     assert _totals_by_user(spark, paths[0]) == {0.0: 3, 90.0: 2}
     assert J.metrics_table(spark, paths[0]).count() == 6
     assert spark.read.parquet(paths[1]).count() == len(SECONDS)
