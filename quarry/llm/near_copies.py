@@ -67,20 +67,22 @@ def describe_sets(docs: DataFrame) -> DataFrame:
 
 
 def meeting_points(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
-    """(shingle, key, place, early) for the first shingles of every set, those in ``common`` last; early: all of a small set, an eighth of a large one."""
+    """(shingle, key, place, early) for the first shingles of every set, those in ``common`` last; early: all of a small set, the common ones and an eighth of a large one."""
 
     def points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shingles, keys, places, early = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, bool)]
             for key, s in {set_id(s): s for s in shingle_sets(batch.column("text")) if len(s)}.items():
+                rare = len(s)
                 if len(common):
                     late = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s
                     s = np.concatenate([s[~late], s[late]])
+                    rare -= int(late.sum())
                 first = s[:prefix_length(len(s), percent)]
                 shingles.append(first)
                 keys.append(np.full(len(first), key))
                 places.append(np.arange(len(first), dtype=np.int32))
-                early.append((first & np.uint64(7) == 0) | (len(s) < SMALL_SET))
+                early.append((first & np.uint64(7) == 0) | (len(s) < SMALL_SET) | (places[-1] >= rare))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingles).view(np.int64)), pa.array(np.concatenate(keys)),
                                               pa.array(np.concatenate(places)), pa.array(np.concatenate(early))], ["shingle", "key", "place", "early"])
 
@@ -197,9 +199,11 @@ def near_copies(docs: DataFrame, id_col: str, text_col: str, percent: int = 80)
     side = lambda end, *more: [F.col("key").alias(end), F.col("size").alias(f"{end}_size"), F.col("bits").alias(f"{end}_bits"),
                                F.col("place").alias(f"{end}_place"), *more]
 
-    draw = F.xxhash64("shingle", "key").alias("draw")  # another one in each tile, or those unlike the one would all be left over
-    first = members.groupBy("shingle", "band").agg(F.min(F.struct(draw, "key", "size", "bits", "place")).alias("first")).select("shingle", "band", "first.*")
-    lower = first.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") + 1)))
+    # Two sets of each tile are compared with all others: one drawn anew in each tile, and the one with the fewest rarer shingles, which is the least altered copy.
+    draw = F.xxhash64("shingle", "key").alias("draw")
+    first = members.groupBy("shingle", "band").agg(F.array_distinct(F.array(
+        F.min(F.struct(draw, "key", "size", "bits", "place")), F.min_by(F.struct(draw, "key", "size", "bits", "place"), F.struct("place", draw)))).alias("firsts"))
+    lower = first.select("shingle", F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band"), "firsts").select("shingle", "band", F.inline("firsts"))
     pairs = (members.select("shingle", "band", *side("a")).join(keep(lower, "firsts").select("shingle", "band", *side("b")), ["shingle", "band"])
              .where((F.col("a") != F.col("b")) & may_link("a", "b", percent)))
     roots = link_all(docs, keep(ordered(pairs), "pairs"), None, percent)
