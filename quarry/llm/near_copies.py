@@ -199,8 +199,9 @@ def near_copies(docs: DataFrame, id_col: str, text_col: str, percent: int = 80)
     side = lambda end, *more: [F.col("key").alias(end), F.col("size").alias(f"{end}_size"), F.col("bits").alias(f"{end}_bits"),
                                F.col("place").alias(f"{end}_place"), *more]
 
-    # Two sets of each tile are compared with all others: one drawn anew in each tile, and the one with the fewest rarer shingles, which is the least altered copy.
-    draw = F.xxhash64("shingle", "key").alias("draw")
+    # Two sets of each tile are compared with all others: one drawn in one of four ways, and the one with the fewest rarer shingles, which is the least altered copy.
+    # A large group that fills many tiles so has few such sets, and each other set few pairs.
+    draw = F.xxhash64(F.shiftrightunsigned("shingle", 62), "key").alias("draw")
     first = members.groupBy("shingle", "band").agg(F.array_distinct(F.array(
         F.min(F.struct(draw, "key", "size", "bits", "place")), F.min_by(F.struct(draw, "key", "size", "bits", "place"), F.struct("place", draw)))).alias("firsts"))
     lower = first.select("shingle", F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band"), "firsts").select("shingle", "band", F.inline("firsts"))
