@@ -486,21 +486,23 @@ def strong_associations(spark: SparkSession, folder: str, threshold: float = 0.8
     return strong_association_pairs(df, NOMINAL, P.numeric_columns(df, ID_COLUMNS), threshold)
 
 
-def reduce_columns(train: DataFrame, test: DataFrame, out: str, nominal: list[str], protected: tuple[str, ...], sparse: float = 0.5,
-                   threshold: float = 0.85) -> tuple[DataFrame, DataFrame]:
-    """Both sides without columns that are sparse, constant or redundant on training rows, as saved under ``out``.
+def columns_to_keep(train: DataFrame, pairs_path: str, nominal: list[str], protected: tuple[str, ...], sparse: float = 0.5, threshold: float = 0.85) -> list[str]:
+    """Columns that are neither sparse, constant nor redundant on training rows.
 
     Sparse and constant columns go first; of every strongly associated pair
-    among the others the later column goes.  ``train`` and ``test`` are
-    saved as delimited text and read back, the pairs as the table ``pairs``.
+    among the others the later column goes.  The pairs are saved as a table.
     """
     screened = {r["column_name"] for r in P.feature_screening(train, sparse).collect()} - {*protected}
     left = [c for c in train.columns if c not in screened]
     numeric = [c for c in P.numeric_columns(train, ID_COLUMNS) if c in left]
-    place = os.path.join(out, "pairs")
-    strong_association_pairs(train.select(left), [c for c in nominal if c in left], numeric, threshold, perfect=True).coalesce(1).write.parquet(place)
-    redundant = {r["dropped"] for r in train.sparkSession.read.parquet(place).collect()} - {*protected}
-    kept = [c for c in left if c not in redundant]
+    strong_association_pairs(train.select(left), [c for c in nominal if c in left], numeric, threshold, perfect=True).coalesce(1).write.parquet(pairs_path)
+    redundant = {r["dropped"] for r in train.sparkSession.read.parquet(pairs_path).collect()} - {*protected}
+    return [c for c in left if c not in redundant]
+
+
+def reduce_columns(train: DataFrame, test: DataFrame, out: str, nominal: list[str], protected: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """Both sides with ``columns_to_keep`` of the training rows, saved as delimited text under ``out`` and read back."""
+    kept = columns_to_keep(train, os.path.join(out, "pairs"), nominal, protected)
     sides = []
     for name, side in (("train", train), ("test", test)):
         side = side.select(kept)

@@ -9,6 +9,7 @@ classifiers are MLlib estimators.
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 from pyspark.ml.classification import LinearSVC, OneVsRest
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from ..functions import cleaning as C
 from ..operators import linear as L
 from ..operators import margin as M
+from ..session import scratch_path
+from ..sources.delimited import write_export
 from ..sources.tables import row_count_at_most
 from . import listings as LS
 
@@ -160,25 +163,23 @@ def _fold_moments(train: DataFrame, folds: int, seed: int, cols) -> dict:
     return L.comoments(train.withColumn("__fold", fold), cols, by="__fold")
 
 
+def choose_lasso(train: DataFrame, n: int, folds: int = 10) -> tuple[list[float], list[float], int, L.LinearFit]:
+    """Twenty penalties, their cross-validated squared errors, the best one's place and its model, from one pass of fold moments."""
+    per_fold = _fold_moments(train, folds, SEED, _cols(n))
+    total = L.total(per_fold)
+    alphas = [float(a) for a in np.logspace(-15, -5, 20)]
+    scores = [float(np.mean([L.sse_on(part, L.lasso(total.minus(part), a), list(range(n))) / part.n for part in per_fold.values()])) for a in alphas]
+    best = min(range(len(alphas)), key=lambda i: (scores[i], -alphas[i]))
+    return alphas, scores, best, L.lasso(total, alphas[best])
+
+
 def price_lasso_grid(spark: SparkSession, folder: str, folds: int = 10) -> DataFrame:
-    """L1 price models over 20 penalties, tuned by 10-fold CV MSE, from one pass of fold moments."""
+    """L1 price models over 20 penalties, tuned by 10-fold cross-validated squared error."""
     fm = feature_matrix(spark, folder).cache()
     n = len(FEATURES)
-    per_fold = _fold_moments(_training(fm), folds, SEED, _cols(n))
-    total = L.total(per_fold)
+    alphas, scores, best, fit = choose_lasso(_training(fm), n, folds)
     test = L.comoments(fm.where(F.col("split") == "test"), _cols(n))[None]
-    alphas = [float(a) for a in np.logspace(-15, -5, 20)]
-    feats = list(range(n))
-    scores = []
-    for a in alphas:
-        errs = []
-        for f, part in per_fold.items():
-            fit = L.lasso(total.minus(part), a)
-            errs.append(L.sse_on(part, fit, feats) / part.n)
-        scores.append(float(np.mean(errs)))
-    best = min(range(len(alphas)), key=lambda i: (scores[i], -alphas[i]))
-    fit = L.lasso(total, alphas[best])
-    test_mse = L.sse_on(test, fit, feats) / test.n if test.n else None
+    test_mse = L.sse_on(test, fit, list(range(n))) / test.n if test.n else None
     rows = [(a, s, i == best, test_mse if i == best else None) for i, (a, s) in enumerate(zip(alphas, scores))]
     return spark.createDataFrame(rows, "alpha double, mean_cv_mse double, chosen boolean, test_mse double")
 
@@ -271,18 +272,29 @@ def price_decision_tree(spark: SparkSession, folder: str, depth: int = 4) -> Dat
                                  "right_id int, rows bigint, prediction double")
 
 
-def _ensemble(spark: SparkSession, folder: str, trees: int, depth: int, min_leaf: int = 1) -> DataFrame:
-    fm = _vectors(feature_matrix(spark, folder)).cache()
-    model = RandomForestRegressor(featuresCol="fv", labelCol="label", numTrees=trees, maxDepth=depth,
-                                  featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0,
-                                  minInstancesPerNode=min_leaf, maxBins=64, seed=SEED).fit(_training(fm))
-    return model.transform(fm.where(F.col("split") == "test")).select(
-        "listing_id", F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
+def within_fences(rows: DataFrame, train: DataFrame) -> DataFrame:
+    """Rows whose label lies inside the outlier fences of the training labels, bounds included."""
+    lo, hi = _fences(train.select(F.col("label").alias("price")))
+    return rows.where(F.col("label").between(lo, hi))
+
+
+def fit_trees(train: DataFrame, trees: int, depth: int, min_leaf: int = 1):
+    """Bootstrapped regression trees on all features.
+
+    Node ids are kept with the rows and many nodes are split in one pass, since deep trees have very many.
+    """
+    return RandomForestRegressor(featuresCol="fv", labelCol="label", numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", bootstrap=True,
+                                 subsamplingRate=1.0, minInstancesPerNode=min_leaf, maxBins=64, seed=SEED, maxMemoryInMB=1024, cacheNodeIds=True).fit(train)
+
+
+def _predict(model, rows: DataFrame) -> DataFrame:
+    return model.transform(rows).select("listing_id", F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
 
 
 def price_random_forest(spark: SparkSession, folder: str) -> DataFrame:
-    """100 unpruned bootstrapped trees on all features; test predictions."""
-    return _ensemble(spark, folder, 100, 30)
+    """100 unpruned bootstrapped trees, grown on training rows inside the price fences; predictions for all test rows."""
+    fm = _vectors(feature_matrix(spark, folder)).cache()
+    return _predict(fit_trees(within_fences(_training(fm), _training(fm)), 100, 30), fm.where(F.col("split") == "test"))
 
 
 def price_bagged_trees(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,23 +303,27 @@ def price_bagged_trees(spark: SparkSession, folder: str) -> DataFrame:
     The leaf floor keeps a single extreme price from owning a leaf of every
     tree that draws it.
     """
-    return _ensemble(spark, folder, 200, 8, min_leaf=5)
+    fm = _vectors(feature_matrix(spark, folder)).cache()
+    return _predict(fit_trees(_training(fm), 200, 8, 5), fm.where(F.col("split") == "test"))
+
+
+def tune_depth(train: DataFrame, folds: int = 5) -> tuple[list[float], int, object]:
+    """Cross-validated R squared of trees of depth 1 to 14, the best depth (the smaller of equals) and the tree refitted with it."""
+    tree = DecisionTreeRegressor(featuresCol="fv", labelCol="label", maxBins=64)
+    grid = ParamGridBuilder().addGrid(tree.maxDepth, list(range(1, 15))).build()
+    score = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="r2")
+    found = CrossValidator(estimator=tree, estimatorParamMaps=grid, evaluator=score, numFolds=folds, seed=SEED, parallelism=8).fit(train)
+    scores = [float(s) for s in found.avgMetrics]
+    return scores, scores.index(max(scores)) + 1, found.bestModel
 
 
 def price_depth_grid_search(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
-    """Tree depth 1..14 chosen by 5-fold CV R squared; test R squared of the refitted choice."""
+    """Tree depth 1 to 14 chosen by cross-validated R squared, on rows inside the training price fences."""
     fm = _vectors(feature_matrix(spark, folder)).cache()
-    tree = DecisionTreeRegressor(featuresCol="fv", labelCol="label", maxBins=64, minInstancesPerNode=5)
-    depths = list(range(1, 15))
-    grid = ParamGridBuilder().addGrid(tree.maxDepth, depths).build()
-    ev = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="r2")
-    cv = CrossValidator(estimator=tree, estimatorParamMaps=grid, evaluator=ev, numFolds=folds,
-                        seed=SEED, parallelism=8).fit(_training(fm))
-    scores = list(cv.avgMetrics)
-    best = max(range(len(depths)), key=lambda i: (scores[i], -depths[i]))
-    test_r2 = ev.evaluate(cv.bestModel.transform(fm.where(F.col("split") == "test")))
-    return spark.createDataFrame([(d, float(s), i == best, float(test_r2) if i == best else None)
-                                  for i, (d, s) in enumerate(zip(depths, scores))],
+    inside = within_fences(fm, _training(fm)).cache()
+    scores, best, model = tune_depth(_training(inside), folds)
+    test_r2 = metrics_of(_predict(model, inside.where(F.col("split") == "test"))).first()["r2"]
+    return spark.createDataFrame([(d, s, d == best, test_r2 if d == best else None) for d, s in enumerate(scores, 1)],
                                  "max_depth int, mean_cv_r2 double, chosen boolean, test_r2 double")
 
 
@@ -361,44 +377,33 @@ def room_type_linear_svm(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- whole job
 
 def listings_price_model_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Screen, split, prepare on training rows, fit the models, compare them on test rows."""
-    from ..session import scratch_path
+    """Screen columns, split, prepare features on training rows, tune and fit four kinds of models, compare them on test rows.
 
-    base = scratch_path(spark, "price-model") if out is None else out
-    fm = feature_matrix(spark, folder).cache()
-    for side in ("train", "test"):
-        fm.where(F.col("split") == side).select("listing_id", F.array_join(F.col("features").cast("array<string>"), " ")
-                                                .alias("features"), "label") \
-            .write.mode("overwrite").option("header", True).csv(f"{base}/{side}")
-    fences = fm.where(F.col("split") == "train").select(F.col("label").alias("price"))
-    fence = _fences(fences)
-    train = fm.where((F.col("split") == "test") | F.col("label").between(fence[0], fence[1]))
-    results = []
-    n = len(FEATURES)
-    m = L.comoments(_training(train), _cols(n))[None]
-    lasso = L.lasso(m, 1e-5)
-    pred = L.predict_expr(lasso, [F.col("features")[i] for i in range(n)])
-    results.append(("lasso", train.where(F.col("split") == "test").select(
-        F.col("label").alias("actual"), pred.alias("predicted"))))
-    tv = _vectors(train).cache()
-    for name, est in (("decision_tree", DecisionTreeRegressor(featuresCol="fv", labelCol="label", maxDepth=6,
-                                                              maxBins=64)),
-                      ("random_forest", RandomForestRegressor(featuresCol="fv", labelCol="label", numTrees=100,
-                                                              maxDepth=12, featureSubsetStrategy="all",
-                                                              maxBins=64, seed=SEED)),
-                      ("bagged_trees", RandomForestRegressor(featuresCol="fv", labelCol="label", numTrees=50,
-                                                             maxDepth=8, featureSubsetStrategy="all",
-                                                             maxBins=64, seed=SEED))):
-        model = est.fit(_training(tv))
-        results.append((name, model.transform(tv.where(F.col("split") == "test")).select(
-            F.col("label").alias("actual"), F.col("prediction").alias("predicted"))))
-    rows = []
-    for name, p in results:
-        r = metrics_of(p).first()
-        rows.append((name, r["rmse"], r["mae"], r["r2"]))
-    best = min(range(len(rows)), key=lambda i: rows[i][1])
-    return spark.createDataFrame([r + (i == best,) for i, r in enumerate(rows)],
-                                 "model string, test_rmse double, test_mae double, test_r2 double, best boolean")
+    Under ``out`` are kept: the associated column ``pairs``, the ``train`` and ``test`` sets
+    as delimited text, and the fitted models (the lasso's coefficients as the table ``lasso``).
+    """
+    out = out or scratch_path(spark, "price-model")
+    place = lambda name: os.path.join(out, name)
+    rows = model_rows(spark, folder).cache()
+    ids = _training(rows).select("listing_id")
+    kept = LS.columns_to_keep(LS.listings(spark, folder).join(ids, "listing_id", "left_semi"), place("pairs"), LS.NOMINAL, (*LS.ID_COLUMNS, "price"))
+    used = [i for i, c in enumerate(FEATURES) if ("host_since" if c == "host_days" else c) in kept]
+    fm = apply_features(rows, fit_features(_training(rows))).withColumn("features", F.array(*(F.col("features")[i] for i in used))).cache()
+    train, test = within_fences(_training(fm), _training(fm)).cache(), fm.where(F.col("split") == "test")
+    for name, rows_of in (("train", train), ("test", test)):
+        write_export(rows_of.select("listing_id", *(F.col("features")[j].alias(FEATURES[i]) for j, i in enumerate(used)), F.col("label").alias("price")), place(name))
+
+    alphas, _, best, lasso = choose_lasso(train, len(used))
+    spark.createDataFrame([("penalty", alphas[best]), ("intercept", float(lasso.intercept)), *((FEATURES[i], float(w)) for i, w in zip(used, lasso.coef))],
+                          "name string, value double").coalesce(1).write.parquet(place("lasso"))
+    predicted = {"lasso": test.select(F.col("label").alias("actual"), L.predict_expr(lasso, [F.col("features")[j] for j in range(len(used))]).alias("predicted"))}
+    vectors = _vectors(train).cache()
+    for name, model in (("decision_tree", tune_depth(vectors)[2]), ("random_forest", fit_trees(vectors, 100, 30)), ("bagged_trees", fit_trees(vectors, 200, 8))):
+        model.save(place(name))
+        predicted[name] = _predict(model, _vectors(test))
+    scores = [(name, *metrics_of(p).select("rmse", "mae", "r2").first()) for name, p in predicted.items()]
+    least = min(s[1] for s in scores)
+    return spark.createDataFrame([(*s, s[1] == least) for s in scores], "model string, test_rmse double, test_mae double, test_r2 double, best boolean")
 
 
 def _fences(prices: DataFrame, k: float = 1.5) -> tuple[float, float]:
@@ -412,8 +417,10 @@ def _fences(prices: DataFrame, k: float = 1.5) -> tuple[float, float]:
 # ---------------------------------------------------------------- photos with features
 
 def fused_price_regression(spark: SparkSession, folder: str, reg: float = 1.0) -> DataFrame:
-    """Ridge regression of price on listing features followed by the scaled photo pixels,
-    fitted on training rows inside the training price fences."""
+    """Regression of price on listing features followed by the scaled photo pixels.
+
+    Its Huber loss grows linearly for large errors, so one extreme price cannot tilt hundreds of coefficients.
+    """
     from pyspark.ml.regression import LinearRegression
 
     from . import photos as PH
@@ -422,12 +429,7 @@ def fused_price_regression(spark: SparkSession, folder: str, reg: float = 1.0) -
     px = PH.scale_pixels(PH.well_formed(PH.photos(spark, folder))).select("listing_id", "pixels")
     data = fm.join(px, "listing_id").select(
         "listing_id", "split", "label", array_to_vector(F.concat("features", "pixels")).alias("fv")).cache()
-    # trimmed fit: training rows inside the training price fences, so one extreme price cannot
-    # tilt 447 coefficients
-    lo, hi = _fences(_training(data).select(F.col("label").alias("price")))
-    fit_rows = _training(data).where(F.col("label").between(lo, hi))
-    model = LinearRegression(featuresCol="fv", labelCol="label", regParam=reg, elasticNetParam=0.0,
-                             standardization=True).fit(fit_rows)
+    model = LinearRegression(featuresCol="fv", labelCol="label", loss="huber", regParam=reg, standardization=True).fit(_training(data))
     return model.transform(data.where(F.col("split") == "test")).select(
         "listing_id", F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
 

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from quarry.plans import price_models as PM
@@ -40,13 +41,33 @@ def test_fused_regression_beats_the_mean(spark, sf):
     assert _rmse(PM.fused_price_regression(spark, sf)) < _baseline_rmse(spark, sf)
 
 
-@pytest.mark.xfail(strict=True, reason="one training price of 8,930 keeps the chosen tree's test R squared below 0")
 def test_depth_search_chooses_one(spark, sf):
     g = PM.price_depth_grid_search(spark, sf)
     chosen = g.where("chosen").collect()
     assert len(chosen) == 1 and chosen[0]["test_r2"] > 0
 
 
+def test_forest_beats_the_mean_inside_the_fences(spark, sf):
+    fm = PM.feature_matrix(spark, sf)
+    train = fm.where("split = 'train'")
+    inside = PM.within_fences(fm.where("split = 'test'"), train).select("listing_id").distinct()
+    pred = PM.price_random_forest(spark, sf)
+    assert pred.count() == fm.where("split = 'test'").count()
+    pred = pred.join(inside, "listing_id").cache()
+    mean = train.agg(F.avg("label")).first()[0]
+    assert _rmse(pred) < _rmse(pred.withColumn("predicted", F.lit(mean)))
+
+
+def test_whole_price_job(spark, sf, tmp_path):
+    rows = PM.listings_price_model_job(spark, sf, str(tmp_path / "job")).collect()
+    assert {r.model for r in rows} == {"lasso", "decision_tree", "random_forest", "bagged_trees"}
+    assert all(r.test_r2 > 0 for r in rows) and sum(r.best for r in rows) == 1
+    assert RandomForestRegressionModel.load(str(tmp_path / "job" / "random_forest")).getNumTrees == 100
+    train = spark.read.option("header", True).option("sep", ";").csv(str(tmp_path / "job" / "train"))
+    lasso = {r.name for r in spark.read.parquet(str(tmp_path / "job" / "lasso")).collect()}
+    assert {*train.columns} - {"listing_id", "price"} == lasso - {"penalty", "intercept"}
+
+
 def test_feature_elimination_rounds(spark, sf):
     rows = PM.price_feature_elimination(spark, sf).orderBy("round").collect()
     assert [r["n_features"] for r in rows] == list(range(len(PM.FEATURES), 0, -1))
