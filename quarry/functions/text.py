@@ -60,9 +60,34 @@ def ascii_words(col: Column) -> Column:
     return F.trim(F.regexp_replace(out, " +", " "))
 
 
+def plain_review(col: Column) -> Column:
+    """Markup and links removed, entities decoded."""
+    return strip_links(decode_entities(strip_markup(col)))
+
+
 def clean_review(col: Column) -> Column:
-    """Markup and links removed, entities decoded, then ``ascii_words``."""
-    return ascii_words(strip_links(decode_entities(strip_markup(col))))
+    """``plain_review``, then ``ascii_words``."""
+    return ascii_words(plain_review(col))
+
+
+def _kept(col: Column, dropped: str, by: str) -> Column:
+    """Lower-case text with characters of a class replaced, white space squeezed and trimmed."""
+    return F.lower(F.trim(F.regexp_replace(F.regexp_replace(col, dropped, by), WHITESPACE, " ")))
+
+
+def letters_only(col: Column) -> Column:
+    """Every character other than A-Z and a-z becomes a space."""
+    return _kept(col, "[^A-Za-z]", " ")
+
+
+def hyphenated(col: Column) -> Column:
+    """Punctuation and accented letters are deleted, hyphens stay, so "Don't buy A-4!" gives "dont buy a-4"."""
+    return _kept(col, r"(?U)[^A-Za-z0-9\s-]", "")
+
+
+def joined(col: Column) -> Column:
+    """As ``hyphenated``, with hyphens deleted too."""
+    return _kept(col, r"(?U)[^A-Za-z0-9\s]", "")
 
 
 def split_tokens(col: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import text as X
 from ..operators import text as TX
 from ..session import scratch_path
+from ..sources.delimited import through_text
 from ..sources.json_lines import Field, read_json_lines
 from ..sources.tables import read_table
 
@@ -62,14 +63,37 @@ def normalize_review_text(spark: SparkSession, folder: str) -> DataFrame:
     return reviews(spark, folder).select("review_id", X.clean_review(F.col("review_text")).alias("clean_text"))
 
 
-_CLEAN_SQL = ("trim(regexp_replace(regexp_replace(lower(regexp_replace("
+_PLAIN_SQL = ("regexp_replace("
               "replace(replace(replace(replace(replace(replace(regexp_replace(regexp_replace(review_text, "
               "'<(script|style)[^>]*>.*?</(script|style)\\s*>', '', 'gsi'), '<[^>]*>', '', 'gs'), "
               "'&lt;', '<'), '&gt;', '>'), '&quot;', '\"'), '&#39;', ''''), '&amp;', '&'), '&amp', '&'), "
-              "'(https?|ftp|ssh)://\\S*', '', 'g')), '[^a-z0-9]', ' ', 'g'), ' +', ' ', 'g'))")
+              "'(https?|ftp|ssh)://\\S*', '', 'g')")
+_CLEAN_SQL = f"trim(regexp_replace(regexp_replace(lower({_PLAIN_SQL}), '[^a-z0-9]', ' ', 'g'), ' +', ' ', 'g'))"
 NORMALIZE_REVIEW_TEXT_SQL = f"SELECT review_id, {_CLEAN_SQL} AS clean_text FROM product_reviews"
 
 
+def review_text_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Three further forms of review text: letters only, punctuation deleted but for hyphens, and all punctuation deleted."""
+    plain = reviews(spark, folder).select("review_id", X.plain_review(F.col("review_text")).alias("text"))
+    return plain.select("review_id", X.letters_only(F.col("text")).alias("letters"), X.hyphenated(F.col("text")).alias("hyphenated"),
+                        X.joined(F.col("text")).alias("joined"))
+
+
+_SPACE_SQL = r"\x09-\x0D\x{85}\p{Z}"  # Unicode's white space
+
+
+def _kept_sql(dropped: str, by: str) -> str:
+    return f"lower(trim(regexp_replace(regexp_replace({_PLAIN_SQL}, '{dropped}', '{by}', 'g'), '[{_SPACE_SQL}]+', ' ', 'g')))"
+
+
+HYPHENATED_SQL = _kept_sql(f"[^A-Za-z0-9{_SPACE_SQL}-]", "")
+REVIEW_TEXT_PROFILES_SQL = f"""
+SELECT review_id, {_kept_sql("[^A-Za-z]", " ")} AS letters, {HYPHENATED_SQL} AS hyphenated,
+       {_kept_sql(f"[^A-Za-z0-9{_SPACE_SQL}]", "")} AS joined
+FROM product_reviews
+"""
+
+
 def tokens_of(df: DataFrame, stopwords: list[str]) -> DataFrame:
     """review_id and tokens (clean text split on spaces, stop words removed)."""
     clean = X.clean_review(F.col("review_text"))
@@ -157,16 +181,9 @@ def prepared_reviews(spark: SparkSession, folder: str, n: int = SAMPLE_PER_RATIN
                       sentiment_label(F.col("overall")).alias("sentiment"))
 
 
-NULL_TEXT = "\\N"  # keeps a missing text apart from an empty one in delimited files
-
-
 def prepare_reviews_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Balance, clean, drop stop words, lemmatise, label, and save as delimited text."""
-    table = prepared_reviews(spark, folder)
-    path = out or scratch_path(spark, "prepared-reviews")
-    table.write.mode("overwrite").option("header", True).option("nullValue", NULL_TEXT).csv(path)
-    return spark.read.option("header", True).option("nullValue", NULL_TEXT).schema(
-        "review_id bigint, review_cleaned_lemmatized string, overall int, sentiment int").csv(path)
+    return through_text(prepared_reviews(spark, folder), out or scratch_path(spark, "prepared-reviews"))
 
 
 # ---------------------------------------------------------------- word statistics

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,8 @@ from ..sources.broker import parse_records
 TOTALS = {"id": "TotalById", "antenna_id": "TotalByAntenna_id", "app": "TotalByApp"}
 TOTALS_SCHEMA = "timestamp timestamp, value bigint, ID string, type string"
 EVENT_SCHEMA = "timestamp timestamp, value bigint, id string, antenna_id string, app string"
-LATE_SCHEMA = "partition int, offset bigint, timestamp timestamp, id string, watermark timestamp"
+LATE_SCHEMA = "partition int, offset bigint, timestamp timestamp, id string, antenna_id string, value bigint, watermark timestamp"
+REACHED_SCHEMA = "micros bigint"
 WINDOW_SECONDS, DELAY_SECONDS = 90, 15
 
 
@@ -53,15 +55,15 @@ def arrivals_writer(users: DataFrame, root: str) -> Callable[[DataFrame, int], N
             if not catalog.is_complete(spark, place(table, batch_id)):
                 df.write.mode("overwrite").parquet(place(table, batch_id))
 
-        reached = spark.read.schema("micros bigint").parquet(place("reached", batch_id - 1)).first()["micros"] if batch_id > 0 else None
+        reached = spark.read.schema(REACHED_SCHEMA).parquet(place("reached", batch_id - 1)).first()["micros"] if batch_id > 0 else None
         events = batch.join(known, "id").persist()
         try:
-            marked = U.arrival_watermarks(events, DELAY_SECONDS, reached)
+            marked = U.arrival_watermarks(events, DELAY_SECONDS, reached).withColumn("value", F.col("bytes") * F.col("user_rows"))
             late = F.coalesce(U.window_start(F.col("timestamp"), WINDOW_SECONDS) + U.seconds(WINDOW_SECONDS) <= F.col("watermark"), F.lit(False))
             newest = events.agg(F.max(F.unix_micros("timestamp")).alias("micros")).first()["micros"]
-            save(spark.createDataFrame([(max((m for m in (reached, newest) if m is not None), default=None),)], "micros bigint"), "reached")
-            save(marked.where(late).select("partition", "offset", "timestamp", "id", "watermark").distinct(), "late")
-            save(marked.where(~late).select("timestamp", (F.col("bytes") * F.col("user_rows")).alias("value"), "id", "antenna_id", "app"), "on_time")
+            save(spark.createDataFrame([(max((m for m in (reached, newest) if m is not None), default=None),)], REACHED_SCHEMA), "reached")
+            save(marked.where(late).select("partition", "offset", "timestamp", "id", "antenna_id", "value", "watermark"), "late")
+            save(marked.where(~late).select("timestamp", "value", "id", "antenna_id", "app"), "on_time")
         finally:
             events.unpersist()
 
@@ -106,7 +108,8 @@ def start_usage_job(spark: SparkSession, records: DataFrame, users: DataFrame, t
 
     handles = []
     if "arrivals" in parts:
-        catalog.create_if_absent(spark, totals_path, "late", LATE_SCHEMA)
+        for table, schema in (("late", LATE_SCHEMA), ("reached", REACHED_SCHEMA)):
+            catalog.create_if_absent(spark, totals_path, table, schema)
         handles.append(stream(events, "arrivals").foreachBatch(arrivals_writer(users, totals_path)).start())
     if "archive" in parts:
         archive = U.time_parts(events.drop("partition", "offset", "arrival"))
@@ -132,4 +135,31 @@ def metrics_table(spark: SparkSession, totals_path: str) -> DataFrame:
 def late_events(spark: SparkSession, totals_path: str) -> DataFrame:
     """Events left out of the totals, each with the watermark that it met."""
     return spark.read.parquet(catalog.table_location(totals_path, "late")).select(
-        "partition", "offset", "timestamp", "id", "watermark")
+        "partition", "offset", "timestamp", "id", "watermark").distinct()
+
+
+def reconcile(spark: SparkSession, totals_path: str, archive_path: str, users: DataFrame) -> DataFrame:
+    """What became of every archived byte, per antenna and clock hour of event time.
+
+    ``archived`` comes from the raw archive; ``streamed`` was shown in the live
+    totals, ``late`` left out of them, and ``pending`` waits in windows that are
+    still open.  The last three come from what the stream wrote, so archived
+    differs from their sum where an event was lost or counted twice.
+    """
+    def written(table: str, schema: str) -> DataFrame:
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(catalog.table_location(totals_path, table))
+
+    newest = written("reached", REACHED_SCHEMA).agg(F.max("micros")).first()[0]
+    closed = F.timestamp_micros(F.lit(newest).cast("long")) - U.seconds(DELAY_SECONDS)
+    window_end = U.window_start(F.col("timestamp"), WINDOW_SECONDS) + U.seconds(WINDOW_SECONDS)
+    by_antenna = ("timestamp", F.col("antenna_id").alias("ID"), "value")
+    parts = {
+        "archived": U.hourly_by_antenna(spark.read.parquet(archive_path), users),
+        "streamed": metrics_table(spark, totals_path).where(F.col("type") == TOTALS["antenna_id"]),
+        "late": written("late", LATE_SCHEMA).select(*by_antenna),
+        "pending": written("on_time", EVENT_SCHEMA).where(window_end > closed).select(*by_antenna),
+    }
+    rows = reduce(DataFrame.unionAll, (df.select(U.window_start(F.col("timestamp"), 3600).alias("timestamp"), "ID", "value", F.lit(part).alias("part"))
+                                       for part, df in parts.items()))
+    sums = [F.coalesce(F.sum(F.when(F.col("part") == part, F.col("value"))), F.lit(0)).alias(part) for part in parts]
+    return rows.groupBy("timestamp", "ID").agg(*sums)

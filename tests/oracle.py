@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["usage_feed", "usage_archive", "user_metadata", "listings", "listing_photos",
-          "product_reviews", "word_lemmas", "house_sales", "lineitem", "part", "pages"]
+          "product_reviews", "word_lemmas", "house_sales", "lineitem", "part", "pages", "typed_reviews", "english_words"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

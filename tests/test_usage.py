@@ -88,6 +88,7 @@ def test_job_resumes_where_it_stopped(spark, tmp_path):
     assert _totals_by_user(spark, paths[0]) == {0.0: 3, 90.0: 2}
     assert J.metrics_table(spark, paths[0]).count() == 6
     assert spark.read.parquet(paths[1]).count() == len(SECONDS)
+    assert [tuple(r)[2:] for r in J.reconcile(spark, paths[0], paths[1], _users(spark)).collect()] == [(7, 5, 1, 1)]
 
 
 def test_strict_parsing_quarantines_bad_values(spark):
