@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from ..session import ship_by_value
 
@@ -97,7 +98,7 @@ def train(rows: DataFrame, sizes: list[int], l1_layers: tuple[int, ...] = (1, 2)
     History rows are (epoch, train_loss, val_loss): the mean squared error of
     training rows at the weights used for that epoch's step, and the
     validation error after the step.  Training stops after ``patience``
-    epochs without a lower validation loss.
+    epochs without a lower validation loss; the weights are those of the lowest one.
     """
     mean_y = rows.where(~F.col("val")).agg(F.avg("y")).first()[0] or 0.0
     ws = init_weights(sizes, seed, mean_y)
@@ -107,7 +108,7 @@ def train(rows: DataFrame, sizes: list[int], l1_layers: tuple[int, ...] = (1, 2)
     history = []
     best, since = np.inf, 0
     schema = "loss double, n double, vloss double, vn double, grad array<double>"
-    pending = None
+    pending, kept = None, ws
     for epoch in range(1, epochs + 2):
         parts = rows.mapInPandas(_partition_sums(ws, dropout, seed + epoch), schema).collect()
         n = sum(p["n"] for p in parts)
@@ -116,7 +117,7 @@ def train(rows: DataFrame, sizes: list[int], l1_layers: tuple[int, ...] = (1, 2)
         if pending is not None:
             history.append((pending[0], pending[1], vloss))
             if vloss < best:
-                best, since = vloss, 0
+                best, since, kept = vloss, 0, ws
             else:
                 since += 1
             if since >= patience or epoch > epochs:
@@ -134,7 +135,20 @@ def train(rows: DataFrame, sizes: list[int], l1_layers: tuple[int, ...] = (1, 2)
         w = w - lr * (m / (1 - b1 ** t)) / (np.sqrt(v / (1 - b2 ** t)) + eps)
         ws = _unflatten(w, ws)
         pending = (epoch, sum(p["loss"] for p in parts) / max(n, 1.0))
-    return ws, history
+    return kept if np.isfinite(best) else ws, history
+
+
+def predict(weights: list[np.ndarray], x: Column) -> Column:
+    """The network's output for an array column."""
+
+    @pandas_udf("double")
+    def output(rows: pd.Series) -> pd.Series:
+        h = np.stack(rows.to_numpy()) if len(rows) else np.zeros((0, len(weights[0])))
+        for k in range(0, len(weights) - 2, 2):
+            h = np.maximum(h @ weights[k] + weights[k + 1], 0.0)
+        return pd.Series((h @ weights[-2] + weights[-1]).ravel())
+
+    return output(x)
 
 
 def _layer_slice(ws: list[np.ndarray], k: int) -> slice:

@@ -17,7 +17,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
@@ -434,6 +434,14 @@ def fused_price_regression(spark: SparkSession, folder: str, reg: float = 1.0) -
         "listing_id", F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
 
 
+def unit_features(train: DataFrame) -> Column:
+    """The features rescaled so that those of training rows span 0 to 1; constant ones become 0."""
+    n = len(FEATURES)
+    of = [F.col("features")[i] for i in range(n)]
+    lowest, highest = train.agg(F.array(*map(F.min, of)), F.array(*map(F.max, of))).first()
+    return F.array(*((x - lo) / (hi - lo) if hi > lo else F.lit(0.0) for x, lo, hi in zip(of, lowest, highest)))
+
+
 def photo_price_mlp(spark: SparkSession, folder: str, epochs: int = 100, val_share: float = 0.15) -> DataFrame:
     """A 32-16-8-1 ReLU price network with early stopping; its loss history per epoch.
 
@@ -446,16 +454,10 @@ def photo_price_mlp(spark: SparkSession, folder: str, epochs: int = 100, val_sha
 
     fm = _training(feature_matrix(spark, folder))
     n = len(FEATURES)
-    ext = fm.agg(*[F.min(F.col("features")[i]).alias(f"lo{i}") for i in range(n)],
-                 *[F.max(F.col("features")[i]).alias(f"hi{i}") for i in range(n)],
-                 F.avg("label").alias("mu"), F.stddev_pop("label").alias("sd")).first()
-    scaled = []
-    for i in range(n):
-        lo, hi = ext[f"lo{i}"], ext[f"hi{i}"]
-        x = F.col("features")[i]
-        scaled.append((x - F.lit(lo)) / F.lit(hi - lo) if hi is not None and hi > lo else F.lit(0.0))
+    scaled = unit_features(fm)
+    ext = fm.agg(F.avg("label").alias("mu"), F.stddev_pop("label").alias("sd")).first()
     sd = ext["sd"] or 1.0
-    rows = fm.select(F.array(*scaled).alias("x"), ((F.col("label") - F.lit(ext["mu"])) / F.lit(sd)).alias("y"),
+    rows = fm.select(scaled.alias("x"), ((F.col("label") - F.lit(ext["mu"])) / F.lit(sd)).alias("y"),
                      (hash_unit(F.col("listing_id"), SEED + 1) < val_share).alias("val")).cache()
     _, history = mlp.train(rows, [n, 32, 16, 8, 1], epochs=epochs, lr=0.01, seed=SEED)
     scale = sd * sd
