@@ -5,7 +5,9 @@ similar enough if they share one of their first shingles in any fixed order;
 rare ones come first, so passages that many documents share are no meeting
 points.  A tile holds the sets of one size band that meet at one shingle.
 Within tiles, 512-bit signatures bound from above how many shingles two sets
-share; only pairs that pass are checked exactly, by intersecting sorted arrays.
+share, and profiles, which count shingles by part of the hash range, bound it
+more closely for each pair that is left.  Only pairs that pass both are checked
+exactly, by intersecting sorted arrays: whole sets are large, and few are moved.
 
 Every set is first compared with one other of its tile.  Later tiles only pair
 sets that are not yet connected, so a large group of copies costs in proportion
@@ -26,6 +28,8 @@ from .mixing import keep
 from .shingles import mix, shingle_sets
 
 SIGNATURE_WORDS = 8
+SIGNED_SET = 800  # the bits of larger sets are nearly all set and tell nothing
+PROFILE_PARTS = 512
 FILTER_BITS = 22
 SMALL_SET = 150
 MOST_COMMON = 1 << 17
@@ -42,13 +46,18 @@ def signature(shingles: np.ndarray) -> list[int]:
     return np.packbits(bits).view(np.int64).tolist()
 
 
+def profile(shingles: np.ndarray) -> bytes:
+    """How many shingles lie in each part of the hash range, modulo 256."""
+    return np.bincount((shingles & np.uint64(PROFILE_PARTS - 1)).astype(np.int64), minlength=PROFILE_PARTS).astype(np.uint8).tobytes()
+
+
 def prefix_length(size: int, percent: int) -> int:
     """How many first shingles of a set must meet one of any set that is similar enough."""
     return size - -(-size * percent // 100) + 1
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
-    """``docs`` (id, text) as (common false, id, key, size, bits), and shingles that recur as (common true, null, key, count, null)."""
+    """``docs`` (id, text) as (common false, id, key, size, bits, profile), and shingles that recur as (common true, null, key, count, null, null)."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,10 +69,11 @@ def describe_sets(docs: DataFrame) -> DataFrame:
                 pa.array([False] * n + [True] * m), pa.array(batch.column("id").to_pylist() + [None] * m, pa.int64()),
                 pa.array([set_id(s) for s in sets] + every[often].view(np.int64).tolist(), pa.int64()),
                 pa.array([len(s) for s in sets] + counts[often].tolist(), pa.int64()),
-                pa.array([signature(s) for s in sets] + [None] * m, pa.list_(pa.int64())),
-            ], ["common", "id", "key", "size", "bits"])
+                pa.array([signature(s) if len(s) <= SIGNED_SET else None for s in sets] + [None] * m, pa.list_(pa.int64())),
+                pa.array([profile(s) for s in sets] + [None] * m, pa.binary()),
+            ], ["common", "id", "key", "size", "bits", "profile"])
 
-    return docs.mapInArrow(describe, "common boolean, id long, key long, size long, bits array<long>")
+    return docs.mapInArrow(describe, "common boolean, id long, key long, size long, bits array<long>, profile binary")
 
 
 def meeting_points(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
@@ -100,7 +110,34 @@ def may_link(a: str, b: str, percent: int) -> Column:
                                      F.lit(0), lambda total, n: total + n)
     enough = lambda shared: (100 + percent) * shared >= percent * (F.col(f"{a}_size") + F.col(f"{b}_size"))
     return (enough(F.least(F.col(f"{a}_size") - F.col(f"{a}_place"), F.col(f"{b}_size") - F.col(f"{b}_place")))
-            & enough(F.least(F.col(f"{a}_size") - lacks(a, b), F.col(f"{b}_size") - lacks(b, a))))
+            & enough(F.least(F.col(f"{a}_size") - F.coalesce(lacks(a, b), F.lit(0)), F.col(f"{b}_size") - F.coalesce(lacks(b, a), F.lit(0)))))
+
+
+def ends_filter(pairs: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit for every set in ``pairs``."""
+    places = (1 << FILTER_BITS) - 1
+    words = (pairs.select(F.explode(F.array("a", "b")).alias("key"))
+             .select(F.expr(f"cast((key & {places}) >> 6 AS int)").alias("word"), F.expr("shiftleft(1L, cast(key & 63 AS int))").alias("bit"))
+             .groupBy("word").agg(F.bit_or("bit")).collect())
+    bitmap = np.zeros((places + 1) >> 6, np.int64)
+    for word, bits in words:
+        bitmap[word] = bits
+    return bitmap
+
+
+def passes(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return (bitmap[(keys & ((1 << FILTER_BITS) - 1)) >> 6] >> (keys & 63)) & 1 == 1
+
+
+def ends_of(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of ``rows`` whose key is in ``pairs``, and a few others, found without a shuffle."""
+    bitmap = ends_filter(pairs)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(bitmap, batch.column("key").to_numpy())))
+
+    return rows.mapInArrow(pick, rows.schema)
 
 
 def shingles_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -109,26 +146,38 @@ def shingles_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     A filter of fixed size, which lets a few others through, picks the sets without a shuffle of texts.
     """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    places = (1 << FILTER_BITS) - 1
-    words = (wanted.select(F.expr(f"cast((key & {places}) >> 6 AS int)").alias("word"), F.expr("shiftleft(1L, cast(key & 63 AS int))").alias("bit"))
-             .groupBy("word").agg(F.bit_or("bit")).collect())
-    bitmap = np.zeros((places + 1) >> 6, np.int64)
-    for word, bits in words:
-        bitmap[word] = bits
+    bitmap = ends_filter(pairs)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {}
-            for s in shingle_sets(batch.column("text")):
-                key = set_id(s)
-                if int(bitmap[(key & places) >> 6]) >> (key & 63) & 1:
-                    found[key] = s
+            every = shingle_sets(batch.column("text"))
+            keys = np.array([set_id(s) for s in every], np.int64)
+            found = {int(keys[i]): every[i] for i in np.flatnonzero(passes(bitmap, keys))}
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array([s.tobytes() for s in found.values()], pa.binary())],
                                              ["key", "shingles"])
 
     return keep(docs.mapInArrow(sets, "key long, shingles binary").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "sets")
 
 
+def close_profiles(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose profiles allow that they are similar enough.
+
+    Where two profiles differ, at least as many shingles are in only one of the sets.
+    """
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, PROFILE_PARTS) for c in ("x", "y"))
+            apart = np.minimum(x - y, y - x).sum(axis=1, dtype=np.int64)
+            sizes = batch.column("sizes").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * (sizes - apart) >= 2 * percent * sizes))
+
+    profiles = keep(ends_of(nodes.select("key", "size", "profile"), pairs).dropDuplicates(["key"]), "profiles")
+    of = lambda end, name: profiles.select(F.col("key").alias(end), F.col("size").alias(f"{name}_size"), F.col("profile").alias(name))
+    return (pairs.join(of("a", "x"), "a").join(of("b", "y"), "b").select("a", "b", "x", "y", (F.col("x_size") + F.col("y_size")).alias("sizes"))
+            .mapInArrow(check, "a long, b long"))
+
+
 def exact_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets, arrays of ascending hashes, are similar enough."""
 
@@ -145,18 +194,21 @@ def exact_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(of("a", "x"), "a").join(of("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
 
 
-def link_all(docs: DataFrame, pairs: DataFrame, roots: DataFrame | None, percent: int) -> DataFrame | None:
+def link_all(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, roots: DataFrame | None, percent: int) -> DataFrame | None:
     """``roots`` (node, root), the components so far, after linking all of ``pairs`` that are similar enough.
 
     Each round checks a few pairs of every set and drops those whose sets are
     connected by then; later rounds check many more.
     """
+    if pairs.isEmpty():
+        return roots
+    pairs = keep(close_profiles(pairs, nodes, percent), "pairs")
     if pairs.isEmpty():
         return roots
     sets, most = shingles_of(docs, pairs), 1
     while True:
         chosen = keep(pairs.withColumn("place", F.row_number().over(Window.partitionBy("a").orderBy(F.xxhash64("a", "b")))).where(F.col("place") <= most), "chosen")
-        links = exact_links(chosen, sets, percent)
+        links = exact_links(chosen, ends_of(sets, chosen), percent)
         if roots is not None:
             links = links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
         roots = components(links)
@@ -207,18 +259,21 @@ def near_copies(docs: DataFrame, id_col: str, text_col: str, percent: int = 80)
     lower = first.select("shingle", F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band"), "firsts").select("shingle", "band", F.inline("firsts"))
     pairs = (members.select("shingle", "band", *side("a")).join(keep(lower, "firsts").select("shingle", "band", *side("b")), ["shingle", "band"])
              .where((F.col("a") != F.col("b")) & may_link("a", "b", percent)))
-    roots = link_all(docs, keep(ordered(pairs), "pairs"), None, percent)
+    roots = link_all(docs, nodes, keep(ordered(pairs), "pairs"), None, percent)
     if roots is not None:
         crowded = crowded.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     else:
         crowded = crowded.withColumn("root", F.col("key"))
     open_tiles = crowded.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("shingle")
-    apart = keep(crowded.join(keep(open_tiles, "open"), "shingle").join(sets, "key"), "apart")
-    upper = apart.select("shingle", "band", *side("a", F.col("root").alias("a_root")))
+    # Places grow in the same order in all sets, so two sets that share one of their last few meeting points have met before and need not meet again.
+    before = F.collect_list("shingle").over(Window.partitionBy("key").orderBy("place").rowsBetween(-3, -1))
+    apart = keep(crowded.join(keep(open_tiles, "open"), "shingle").join(sets, "key").withColumn("before", before), "apart")
+    upper = apart.select("shingle", "band", *side("a", F.col("root").alias("a_root"), F.col("before").alias("a_before")))
     lower = (apart.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") + 1)))
-             .select("shingle", "band", *side("b", F.col("root").alias("b_root"))))
-    pairs = upper.join(lower, ["shingle", "band"]).where((F.col("a_root") != F.col("b_root")) & may_link("a", "b", percent))
-    roots = link_all(docs, keep(ordered(pairs), "pairs"), roots, percent)
+             .select("shingle", "band", *side("b", F.col("root").alias("b_root"), F.col("before").alias("b_before"))))
+    pairs = upper.join(lower, ["shingle", "band"]).where((F.col("a_root") != F.col("b_root")) & ~F.arrays_overlap("a_before", "b_before")
+                                                         & may_link("a", "b", percent))
+    roots = link_all(docs, nodes, keep(ordered(pairs), "pairs"), roots, percent)
 
     if roots is not None:
         nodes = nodes.join(roots.withColumnRenamed("node", "key"), "key", "left")

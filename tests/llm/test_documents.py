@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from quarry.llm import near_copies as copies
 from quarry.llm import packing, queries
 from quarry.llm.fingerprints import from_text, fingerprints, merge, resemblance, sketch
 from quarry.llm.languages import identify, learn_languages
@@ -104,6 +105,19 @@ def test_near_copies_in_chains_and_at_the_threshold(spark):
     assert got == brute_force_groups(*map(list, zip(*rows)))
 
 
+def test_only_likely_links_are_checked_with_whole_sets(spark, monkeypatch):
+    """Long texts made up for the test: all hold one passage, and only the last two are near copies."""
+    passage = " ".join(f"common{i}" for i in range(300))
+    texts = [f"{passage} " + " ".join(f"own{n}x{i}" for i in range(1500)) for n in range(12)]
+    rows = list(enumerate([*texts, texts[-1] + " and an ending"]))
+    checked = set()
+    load = copies.shingles_of
+    monkeypatch.setattr(copies, "shingles_of", lambda docs, pairs: (checked.update(map(tuple, pairs.collect())), load(docs, pairs))[1])
+    got = {r[0]: (r[1], r[2]) for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").collect()}
+    assert got == brute_force_groups(*map(list, zip(*rows)))
+    assert len(checked) == 1
+
+
 def test_near_copies_of_odd_rows(spark):
     got = {(r[0], r[1], r[2]) for r in near_copies(odd_documents(spark), "doc_id", "text").collect()}
     assert {(1, 8, 1), (2, 0, 2), (3, 0, 3), (4, 0, 4), (6, 1, 6)} <= got
