@@ -123,3 +123,12 @@ def test_similar_pages_are_those_of_all_pairs(spark, data_dir):
     for least in (0.3, 0.5, 0.9):
         want = {tuple(r) for r in every.where(F.col("similarity") >= least).collect()}
         assert {tuple(r) for r in pages.similar_pairs(texts, min_sim=least).collect()} == want
+
+
+def test_pages_in_several_blocks_meet_once(spark, monkeypatch):
+    monkeypatch.setattr(pages, "BLOCK_PAGES", 4)
+    texts = {n: " ".join({f"w{n % k}" for k in (2, 3, 5, 7)}) for n in range(1, 18)} | {18: "", 19: None, 20: "alone"}
+    sets = {n: set(t.split()) for n, t in texts.items() if t}
+    want = {(a, b, len(sets[a] & sets[b])) for a in sets for b in sets if a < b and sets[a] & sets[b]}
+    rows = pages.similar_pairs(spark.createDataFrame(list(texts.items()), "page_id long, text string")).collect()
+    assert len(rows) == len(want) and {tuple(r)[:3] for r in rows} == want
