@@ -3,8 +3,9 @@
 import os
 
 import numpy as np
+from pyspark.ml.feature import Word2Vec
 
-from quarry.operators import bayes
+from quarry.operators import bayes, text
 from quarry.plans import sentiment
 
 
@@ -49,3 +50,15 @@ def test_sentiment_job_keeps_what_it_reports(spark, data_dir, tmp_path):
     assert sum(cells.values()) == len(kept) == report["accuracy"].support
     assert (cells[0, 0] + cells[1, 1]) / len(kept) == report["accuracy"].f1 == (kept.actual == kept.predicted).mean()
     assert report["accuracy"].f1 > max(kept.actual.mean(), 1 - kept.actual.mean()) and report["macro avg"].f1 > 0.6
+
+
+def test_mean_vectors_count_known_words_only(spark):
+    learned = spark.createDataFrame([(["good", "bad", "fine"],)] * 4, "tokens array<string>")
+    model = Word2Vec(vectorSize=5, minCount=3, seed=1, inputCol="tokens", outputCol="v").fit(learned)
+    vectors = {r["word"]: r["vector"].toArray() for r in model.getVectors().collect()}
+    rows = {1: ["good", "new", "good", "bad"], 2: ["new"], 3: [], 4: None}
+    got = text.mean_vectors(spark.createDataFrame(list(rows.items()), "id long, words array<string>"), "id", "words", model)
+    found = {r["id"]: (r["known_tokens"], r["vector"]) for r in got.collect()}
+    assert {n: known for n, (known, _) in found.items()} == {1: 3, 2: 0, 3: 0, 4: 0}
+    assert np.allclose(found[1][1], (2 * vectors["good"] + vectors["bad"]) / 3)
+    assert all(found[n][1] == [0.0] * 5 for n in (2, 3, 4))
