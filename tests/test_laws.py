@@ -132,3 +132,7 @@ def test_pages_in_several_blocks_meet_once(spark, monkeypatch):
     want = {(a, b, len(sets[a] & sets[b])) for a in sets for b in sets if a < b and sets[a] & sets[b]}
     rows = pages.similar_pairs(spark.createDataFrame(list(texts.items()), "page_id long, text string")).collect()
     assert len(rows) == len(want) and {tuple(r)[:3] for r in rows} == want
+
+
+def test_lemmas_clean_each_text_once(spark, sf):
+    assert "ArrowEvalPython" not in reviews.review_lemmas(spark, sf)._jdf.queryExecution().toString()
