@@ -136,3 +136,7 @@ def test_pages_in_several_blocks_meet_once(spark, monkeypatch):
 
 def test_lemmas_clean_each_text_once(spark, sf):
     assert "ArrowEvalPython" not in reviews.review_lemmas(spark, sf)._jdf.queryExecution().toString()
+
+
+def test_sequences_clean_each_text_once(spark, sf):
+    assert "ArrowEvalPython" not in reviews.review_sequences(spark, sf)._jdf.queryExecution().toString()
