@@ -104,3 +104,9 @@ def test_strict_parsing_quarantines_bad_values(spark):
     events, bad = parse_records(spark.createDataFrame(rows, RECORD_SCHEMA))
     assert sorted(r["offset"] for r in events.collect()) == [0, 4]
     assert sorted(r["offset"] for r in bad.collect()) == [1, 2, 3, 5, 6]
+
+
+def test_a_record_is_parsed_once(spark):
+    events, bad = parse_records(spark.createDataFrame([], RECORD_SCHEMA).repartition(2))
+    for df in (events, bad):
+        assert df._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson(") == 1
