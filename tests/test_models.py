@@ -58,6 +58,15 @@ def test_forest_beats_the_mean_inside_the_fences(spark, sf):
     assert _rmse(pred) < _rmse(pred.withColumn("predicted", F.lit(mean)))
 
 
+def test_forests_grown_side_by_side_become_one(spark):
+    rows = PM._vectors(spark.range(200).selectExpr("id AS listing_id", "array(cast(id % 17 AS double), cast(id % 5 AS double)) AS features",
+                                                   "cast(100 + id % 17 + id * 7 % 3 AS double) AS label"))
+    model = PM.fit_trees(rows, 23, 6)
+    assert model.getNumTrees == 23 and len({t.toDebugString.split("\n", 1)[1] for t in model.trees}) == 23
+    for r in PM._predict(model, rows).collect():
+        assert abs(r.predicted - r.actual) < 3
+
+
 def test_whole_price_job(spark, sf, tmp_path):
     rows = PM.listings_price_model_job(spark, sf, str(tmp_path / "job")).collect()
     assert {r.model for r in rows} == {"lasso", "decision_tree", "random_forest", "bagged_trees"}
