@@ -67,6 +67,11 @@ def test_forests_grown_side_by_side_become_one(spark):
         assert abs(r.predicted - r.actual) < 3
 
 
+def test_passes_over_rows_have_a_task_per_core(spark):
+    rows = PM.partition_per_core(spark.range(1000).repartition(500))
+    assert rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and rows.count() == 1000
+
+
 def test_whole_price_job(spark, sf, tmp_path):
     rows = PM.listings_price_model_job(spark, sf, str(tmp_path / "job")).collect()
     assert {r.model for r in rows} == {"lasso", "decision_tree", "random_forest", "bagged_trees"}
