@@ -1,11 +1,14 @@
 """Worked examples with known answers."""
 
+import html
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions import cleaning as C
 from quarry.functions import distributions as D
+from quarry.functions import text as X
 from quarry.functions.porter import stem
 from quarry.operators import linear as L
 from quarry.operators import quantiles as Q
@@ -108,6 +111,14 @@ def test_midpoint_fences(spark):
     assert (r["q1"], r["q3"], r["lower"], r["upper"]) == (1.5, 6.0, -5.25, 12.75)
 
 
+def test_only_references_are_decoded_in_python(spark):
+    texts = ["a &amp b &copy;&copy; &nope; & &; x", "&", "no reference", "", None, "&#65;&#x42;&#0;&#x1;|&NewLine;|&notit; &ampx;", "&amp;lt;&lt;", "end &eacute;"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", X.decode_entities(F.col("t")).alias("d"))
+    assert [r.d for r in df.collect()] == [t if t is None else html.unescape(t) for t in texts]
+    evaluated = [line for line in df._jdf.queryExecution().optimizedPlan().toString().split("\n") if "ArrowEvalPython" in line]
+    assert len(evaluated) == 1 and "regexp_extract_all" in evaluated[0]
+
+
 def test_presence_vectors_examples(spark):
     # made-up token sets for the test
     texts = spark.createDataFrame([(1, "hola que"), (2, "que es guay")], "page_id long, text string")
