@@ -1,7 +1,7 @@
 """A small dense ReLU regression network trained with data-parallel full-batch Adam.
 
 Each epoch is one Spark job: every partition computes the loss and gradient
-sums of its rows for the current weights (NumPy inside ``mapInPandas``), the
+sums of its rows for the current weights (NumPy inside ``mapInArrow``), the
 partial sums are added up, and the Spark driver applies one Adam step.  Only
 the weights (about a thousand numbers) travel; rows never leave their
 partitions.  Validation loss is measured in the same pass, so early stopping
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -41,18 +42,25 @@ def _unflatten(v: np.ndarray, like: list[np.ndarray]) -> list[np.ndarray]:
     return out
 
 
+def _pack(batches):
+    """Rows with ``x`` as bytes, which every epoch reads much faster than arrays."""
+    for batch in batches:
+        x = [np.asarray(v.values, dtype=float).tobytes() for v in batch.column("x")]
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()), batch.column("y"), batch.column("val")], ["x", "y", "val"])
+
+
 def _partition_sums(weights: list[np.ndarray], dropout: float, seed: int):
-    """A mapInPandas function returning (train loss sum, n, gradient sums, val loss sum, val n)."""
+    """A mapInArrow function of packed rows returning (train loss sum, n, gradient sums, val loss sum, val n)."""
     def run(batches):
         rng = np.random.default_rng(seed)
         grad = [np.zeros_like(w) for w in weights]
         loss = n = vloss = vn = 0.0
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            if not len(batch):
                 continue
-            x = np.stack(pdf["x"].to_numpy())
-            y = pdf["y"].to_numpy(dtype=float)
-            val = pdf["val"].to_numpy(dtype=bool)
+            x = np.frombuffer(b"".join(batch.column("x").to_pylist())).reshape(len(batch), -1)
+            y = batch.column("y").to_numpy(zero_copy_only=False)
+            val = batch.column("val").to_numpy(zero_copy_only=False).astype(bool)
             # validation loss, no dropout
             if val.any():
                 h = x[val]
@@ -85,8 +93,7 @@ def _partition_sums(weights: list[np.ndarray], dropout: float, seed: int):
                 d = (d @ weights[2 * k + 2].T) * masks[k]
                 grad[2 * k] += acts[k].T @ d
                 grad[2 * k + 1] += d.sum(axis=0)
-        yield pd.DataFrame({"loss": [loss], "n": [n], "vloss": [vloss], "vn": [vn],
-                            "grad": [_flatten(grad).tolist()]})
+        yield pa.RecordBatch.from_pydict({"loss": [loss], "n": [n], "vloss": [vloss], "vn": [vn], "grad": [_flatten(grad).tobytes()]})
     return run
 
 
@@ -107,10 +114,11 @@ def train(rows: DataFrame, sizes: list[int], l1_layers: tuple[int, ...] = (1, 2)
     b1, b2, eps = 0.9, 0.999, 1e-8
     history = []
     best, since = np.inf, 0
-    schema = "loss double, n double, vloss double, vn double, grad array<double>"
+    schema = "loss double, n double, vloss double, vn double, grad binary"
+    packed = rows.select("x", F.col("y").cast("double"), "val").mapInArrow(_pack, "x binary, y double, val boolean").persist()
     pending, kept = None, ws
     for epoch in range(1, epochs + 2):
-        parts = rows.mapInPandas(_partition_sums(ws, dropout, seed + epoch), schema).collect()
+        parts = packed.mapInArrow(_partition_sums(ws, dropout, seed + epoch), schema).collect()
         n = sum(p["n"] for p in parts)
         vn = sum(p["vn"] for p in parts)
         vloss = sum(p["vloss"] for p in parts) / vn if vn else float("nan")
@@ -122,7 +130,7 @@ def train(rows: DataFrame, sizes: list[int], l1_layers: tuple[int, ...] = (1, 2)
                 since += 1
             if since >= patience or epoch > epochs:
                 break
-        g = np.sum([np.array(p["grad"]) for p in parts], axis=0) / max(n, 1.0)
+        g = np.sum([np.frombuffer(p["grad"]) for p in parts], axis=0) / max(n, 1.0)
         w = _flatten(ws)
         pen = np.zeros_like(w)
         for layer in l1_layers:
@@ -135,6 +143,7 @@ def train(rows: DataFrame, sizes: list[int], l1_layers: tuple[int, ...] = (1, 2)
         w = w - lr * (m / (1 - b1 ** t)) / (np.sqrt(v / (1 - b2 ** t)) + eps)
         ws = _unflatten(w, ws)
         pending = (epoch, sum(p["loss"] for p in parts) / max(n, 1.0))
+    packed.unpersist()
     return kept if np.isfinite(best) else ws, history
 
 

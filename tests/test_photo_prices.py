@@ -3,8 +3,10 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from quarry.operators import mlp
 from quarry.plans import photo_prices
 
 
@@ -27,3 +29,12 @@ def test_photos_of_two_sizes_are_refused(spark, data_dir, tmp_path, monkeypatch)
     monkeypatch.setattr(photo_prices, "priced_photos", lambda *_: pairs.unionByName(pairs.selectExpr("* EXCEPT (height)", "height + 1 AS height")))
     with pytest.raises(ValueError, match="size"):
         photo_prices.photo_price_job(spark, "", str(tmp_path / "out"))
+
+
+def test_training_reads_packed_rows():
+    rows = pa.RecordBatch.from_pydict({"x": [[1.0, 2.0], [3.0, 4.0]], "y": [5.0, 6.0], "val": [False, True]})
+    packed = next(mlp._pack(iter([rows])))
+    weights = [np.array([[1.0], [1.0]]), np.zeros(1)]
+    sums = next(mlp._partition_sums(weights, 0.0, 1)(iter([packed]))).to_pylist()[0]
+    assert (sums["loss"], sums["n"], sums["vloss"], sums["vn"]) == (4.0, 1.0, 1.0, 1.0)
+    assert np.frombuffer(sums["grad"]).tolist() == [-4.0, -8.0, -4.0]
