@@ -35,6 +35,29 @@ SMALL_SET = 150
 MOST_COMMON = 1 << 17
 
 
+def new_sets(batches: Iterator[pa.RecordBatch], size: int = 2 << 20) -> Iterator[dict[int, np.ndarray]]:
+    """The sets of texts by key, about ``size`` bytes of text at a time, so that a task holds few of them; copies within a batch come once."""
+    for batch in batches:
+        seen: set[int] = set()
+        rows = max(1, len(batch) * size // max(1, batch.nbytes))
+        for at in range(0, len(batch), rows):
+            sets = {key: s for s in shingle_sets(batch.column("text").slice(at, rows)) if len(s) and (key := set_id(s)) not in seen}
+            seen.update(sets)
+            yield sets
+
+
+def recurring(sets: list[np.ndarray], least: int = 4, parts: int = 16) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending shingles that ``least`` of the sets hold, and how many do; counted one part of the hash range at a time."""
+    ends = np.array([i * ((1 << 64) // parts) for i in range(1, parts)], np.uint64)
+    cuts = [[0, *np.searchsorted(s, ends).tolist(), len(s)] for s in sets]
+    found, often = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for i in range(parts if sets else 0):
+        every, counts = np.unique(np.concatenate([s[c[i]:c[i + 1]] for s, c in zip(sets, cuts)]), return_counts=True)
+        found.append(every[counts >= least])
+        often.append(counts[counts >= least])
+    return np.concatenate(found), np.concatenate(often)
+
+
 def set_id(shingles: np.ndarray) -> int:
     """A 64-bit hash of a whole set."""
     return int((mix(shingles).sum(dtype=np.uint64) ^ np.uint64(len(shingles))).astype(np.int64))
@@ -62,13 +85,12 @@ def describe_sets(docs: DataFrame) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch.column("text"))
-            every, counts = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64), np.zeros(0, int))
-            often = counts > 3
-            n, m = len(sets), int(often.sum())
+            common, counts = recurring(sets)
+            n, m = len(sets), len(common)
             yield pa.RecordBatch.from_arrays([
                 pa.array([False] * n + [True] * m), pa.array(batch.column("id").to_pylist() + [None] * m, pa.int64()),
-                pa.array([set_id(s) for s in sets] + every[often].view(np.int64).tolist(), pa.int64()),
-                pa.array([len(s) for s in sets] + counts[often].tolist(), pa.int64()),
+                pa.array([set_id(s) for s in sets] + common.view(np.int64).tolist(), pa.int64()),
+                pa.array([len(s) for s in sets] + counts.tolist(), pa.int64()),
                 pa.array([signature(s) if len(s) <= SIGNED_SET else None for s in sets] + [None] * m, pa.list_(pa.int64())),
                 pa.array([profile(s) for s in sets] + [None] * m, pa.binary()),
             ], ["common", "id", "key", "size", "bits", "profile"])
@@ -80,9 +102,9 @@ def meeting_points(docs: DataFrame, common: np.ndarray, percent: int) -> DataFra
     """(shingle, key, place, early) for the first shingles of every set, those in ``common`` last; early: all of a small set, the common ones and an eighth of a large one."""
 
     def points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for sets in new_sets(batches):
             shingles, keys, places, early = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, bool)]
-            for key, s in {set_id(s): s for s in shingle_sets(batch.column("text")) if len(s)}.items():
+            for key, s in sets.items():
                 rare = len(s)
                 if len(common):
                     late = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s
@@ -149,10 +171,9 @@ def shingles_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     bitmap = ends_filter(pairs)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            every = shingle_sets(batch.column("text"))
-            keys = np.array([set_id(s) for s in every], np.int64)
-            found = {int(keys[i]): every[i] for i in np.flatnonzero(passes(bitmap, keys))}
+        for every in new_sets(batches):
+            keys = np.array(list(every), np.int64)
+            found = {key: every[key] for key in keys[passes(bitmap, keys)].tolist()}
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array([s.tobytes() for s in found.values()], pa.binary())],
                                              ["key", "shingles"])
 

@@ -118,6 +118,17 @@ def test_only_likely_links_are_checked_with_whole_sets(spark, monkeypatch):
     assert len(checked) == 1
 
 
+def test_sets_are_taken_in_small_pieces():
+    texts = [f"one two three four five {i % 40} six seven eight nine" for i in range(100)]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    parts = list(copies.new_sets(iter([batch]), 500))
+    assert max(map(len, parts)) <= 10 and sum(map(len, parts)) == 40
+    sets = copies.shingle_sets(batch.column("text"))
+    every, counts = np.unique(np.concatenate(sets), return_counts=True)
+    for found, expected in zip(copies.recurring(sets, 3), (every[counts > 2], counts[counts > 2])):
+        assert found.tolist() == expected.tolist()
+
+
 def test_near_copies_of_odd_rows(spark):
     got = {(r[0], r[1], r[2]) for r in near_copies(odd_documents(spark), "doc_id", "text").collect()}
     assert {(1, 8, 1), (2, 0, 2), (3, 0, 3), (4, 0, 4), (6, 1, 6)} <= got
