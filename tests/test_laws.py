@@ -134,6 +134,15 @@ def test_pages_in_several_blocks_meet_once(spark, monkeypatch):
     assert len(rows) == len(want) and {tuple(r)[:3] for r in rows} == want
 
 
+def test_pages_that_share_words_but_are_not_similar_are_no_candidates(spark, monkeypatch):
+    monkeypatch.setattr(pages, "BLOCK_PAGES", 15)
+    sets = {n: {f"all{i}" for i in range(3)} | {f"topic{n % 4}-{i}" for i in range(4)} | {f"own{n // 2 * 2 if n % 10 < 2 else n}-{i}" for i in range(12)} for n in range(60)}
+    want = {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.5 * len(sets[a])}
+    texts = spark.createDataFrame([(n, " ".join(words)) for n, words in sets.items()], "page_id long, text string")
+    found = pages.candidate_pairs(pages.token_sets(texts, "page_id", "text"), "page_id", 0.5).collect()
+    assert want and len(found) == len(want) and {tuple(r) for r in found} == want
+
+
 def test_lemmas_clean_each_text_once(spark, sf):
     assert "ArrowEvalPython" not in reviews.review_lemmas(spark, sf)._jdf.queryExecution().toString()
 
