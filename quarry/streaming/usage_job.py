@@ -57,14 +57,17 @@ def arrivals_writer(users: DataFrame, root: str) -> Callable[[DataFrame, int], N
 
         reached = spark.read.schema(REACHED_SCHEMA).parquet(place("reached", batch_id - 1)).first()["micros"] if batch_id > 0 else None
         events = batch.join(known, "id").persist()
+        late = F.coalesce(U.window_start(F.col("timestamp"), WINDOW_SECONDS) + U.seconds(WINDOW_SECONDS) <= F.col("watermark"), F.lit(False))
+        marked = (U.arrival_watermarks(events, DELAY_SECONDS, reached)
+                  .select("partition", "offset", "timestamp", "id", "antenna_id", "app", (F.col("bytes") * F.col("user_rows")).alias("value"), "watermark")
+                  .persist())
         try:
-            marked = U.arrival_watermarks(events, DELAY_SECONDS, reached).withColumn("value", F.col("bytes") * F.col("user_rows"))
-            late = F.coalesce(U.window_start(F.col("timestamp"), WINDOW_SECONDS) + U.seconds(WINDOW_SECONDS) <= F.col("watermark"), F.lit(False))
             newest = events.agg(F.max(F.unix_micros("timestamp")).alias("micros")).first()["micros"]
             save(spark.createDataFrame([(max((m for m in (reached, newest) if m is not None), default=None),)], REACHED_SCHEMA), "reached")
             save(marked.where(late).select("partition", "offset", "timestamp", "id", "antenna_id", "value", "watermark"), "late")
             save(marked.where(~late).select("timestamp", "value", "id", "antenna_id", "app"), "on_time")
         finally:
+            marked.unpersist()
             events.unpersist()
 
     return write
