@@ -135,14 +135,24 @@ def may_link(a: str, b: str, percent: int) -> Column:
             & enough(F.least(F.col(f"{a}_size") - F.coalesce(lacks(a, b), F.lit(0)), F.col(f"{b}_size") - F.coalesce(lacks(b, a), F.lit(0)))))
 
 
+def filter_words(pairs: DataFrame) -> DataFrame:
+    """(word, bits): a bitmap of fixed size with a bit for every set in ``pairs``, in words of 64 bits."""
+    return (pairs.select(F.explode(F.array("a", "b")).alias("key")).select(word_of("key").alias("word"), bit_of("key").alias("bit"))
+            .groupBy("word").agg(F.bit_or("bit").alias("bits")))
+
+
+def word_of(key: str) -> Column:
+    return F.expr(f"cast(({key} & {(1 << FILTER_BITS) - 1}) >> 6 AS int)")
+
+
+def bit_of(key: str) -> Column:
+    return F.expr(f"shiftleft(1L, cast({key} & 63 AS int))")
+
+
 def ends_filter(pairs: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with a bit for every set in ``pairs``."""
-    places = (1 << FILTER_BITS) - 1
-    words = (pairs.select(F.explode(F.array("a", "b")).alias("key"))
-             .select(F.expr(f"cast((key & {places}) >> 6 AS int)").alias("word"), F.expr("shiftleft(1L, cast(key & 63 AS int))").alias("bit"))
-             .groupBy("word").agg(F.bit_or("bit")).collect())
-    bitmap = np.zeros((places + 1) >> 6, np.int64)
-    for word, bits in words:
+    """The bitmap of ``filter_words`` as an array."""
+    bitmap = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    for word, bits in filter_words(pairs).collect():
         bitmap[word] = bits
     return bitmap
 
@@ -152,14 +162,12 @@ def passes(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def ends_of(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of ``rows`` whose key is in ``pairs``, and a few others, found without a shuffle."""
-    bitmap = ends_filter(pairs)
+    """Those of ``rows`` whose key is in ``pairs``, and a few others, found without a shuffle.
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(passes(bitmap, batch.column("key").to_numpy())))
-
-    return rows.mapInArrow(pick, rows.schema)
+    What follows works in Python.  This step does not, or its tasks would hold two Python workers at once.
+    """
+    found = (word_of("key") == F.col("word")) & (F.col("bits").bitwiseAND(bit_of("key")) != 0)
+    return rows.join(F.broadcast(filter_words(pairs)), found, "left_semi")
 
 
 def shingles_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:

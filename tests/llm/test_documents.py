@@ -118,6 +118,17 @@ def test_only_likely_links_are_checked_with_whole_sets(spark, monkeypatch):
     assert len(checked) == 1
 
 
+def test_exact_links_need_one_python_worker_a_task(spark):
+    few = np.arange(100, dtype=np.uint64)
+    sets = spark.createDataFrame([(k, (few + np.uint64(max(0, k - 2))).tobytes()) for k in range(-3, 60)], "key long, shingles binary")
+    pairs = spark.createDataFrame([(-3, 2), (1, 12), (2, 59)], "a long, b long")
+    ends = copies.ends_of(sets, pairs)
+    assert {-3, 1, 2, 12, 59} == {r.key for r in ends.collect()}
+    links = copies.exact_links(pairs, ends, 80)
+    assert links._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert {tuple(r) for r in links.collect()} == {(-3, 2), (1, 12)}
+
+
 def test_sets_are_taken_in_small_pieces():
     texts = [f"one two three four five {i % 40} six seven eight nine" for i in range(100)]
     batch = pa.RecordBatch.from_pydict({"text": texts})
