@@ -67,6 +67,16 @@ def test_forests_grown_side_by_side_become_one(spark):
         assert abs(r.predicted - r.actual) < 3
 
 
+def test_trees_grow_on_few_partitions(spark, monkeypatch):
+    rows = PM._vectors(spark.range(0, 1000, 1, 8).selectExpr("array(cast(id % 17 AS double)) AS features", "cast(id AS double) AS label")).select("fv", "label")
+    assert [PM.in_few_partitions(rows, most).rdd.getNumPartitions() for most in (1000, 400, 10)] == [1, 3, 8]
+    assert sorted(r.label for r in PM.in_few_partitions(rows, 400).collect()) == list(range(1000))
+    seen = []
+    monkeypatch.setattr(PM.RandomForestRegressor, "fit", lambda self, train, fit=PM.RandomForestRegressor.fit: seen.append(train.rdd.getNumPartitions()) or fit(self, train))
+    PM.fit_trees(rows, 2, 3, groups=2)
+    assert seen == [1, 1]
+
+
 def test_passes_over_rows_have_a_task_per_core(spark):
     rows = PM.partition_per_core(spark.range(1000).repartition(500))
     assert rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and rows.count() == 1000
